@@ -55,6 +55,8 @@ def _key(row):
 def _close(a, b, atol, rtol):
     if a is None or b is None:
         return a is None and b is None
+    if a == b:
+        return True
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return abs(a - b) <= atol + rtol * max(abs(a), abs(b))
     if isinstance(a, tuple) and isinstance(b, tuple):
