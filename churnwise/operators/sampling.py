@@ -127,9 +127,10 @@ def class_weights(df: DataFrame, label: str = "label", weight_col: str = "weight
 
 
 def seeded_sample(df: DataFrame, size: int = 200, seed: int = schema.DEFAULT_SEED,
-                  key: str = "customer_id") -> DataFrame:
+                  key: str | None = "customer_id") -> DataFrame:
     """Exactly min(size, rows) rows without replacement: the smallest seeded
-    hashes.  Planned as a per-task top-k followed by a small merge."""
+    hashes of the key (of the whole row when ``key`` is None or absent).
+    Planned as a per-task top-k followed by a small merge."""
     cols = df.columns
-    return (df.withColumn("_h", seeded_hash(seed, [key] if key in cols else cols))
-            .orderBy("_h", *([key] if key in cols else cols)).limit(size).drop("_h"))
+    order = [key] if key in cols else cols
+    return df.withColumn("_h", seeded_hash(seed, order)).orderBy("_h", *order).limit(size).drop("_h")
