@@ -226,3 +226,26 @@ def correlation_matrix(df: DataFrame, columns=None) -> DataFrame:
         rows.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
                              r.cast("double").alias("correlation")))
     return agg.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+
+
+def dataset_summary(df: DataFrame) -> DataFrame:
+    """Per column: position, type, NULL count, plus the table's row count."""
+    cols = df.columns
+    agg = df.agg(F.count(F.lit(1)).alias("_rows"),
+                 *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
+    types = dict(df.dtypes)
+    exprs = [[str(i + 1), f"'{types[c]}'", f"_n{i}"] for i, c in enumerate(cols)]
+    stacked = agg.selectExpr("_rows", _stack(cols, exprs, ["column_name", "position", "data_type", "null_count"]))
+    return stacked.select("column_name", F.col("position").cast("int"), "data_type", "null_count",
+                          F.col("_rows").alias("rows")).orderBy("position")
+
+
+def negative_audit(df: DataFrame, columns=None) -> DataFrame:
+    """Values below zero per numeric column; a warning report, nothing removed."""
+    numeric = [f.name for f in df.schema.fields
+               if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DoubleType, T.DecimalType, T.FloatType))]
+    columns = list(columns or numeric)
+    agg = df.agg(*[F.count_if(F.col(c) < 0).alias(f"_n{i}") for i, c in enumerate(columns)])
+    stacked = agg.selectExpr(_stack(columns, [[f"_n{i}"] for i in range(len(columns))],
+                                    ["column_name", "negative_values"]))
+    return stacked.select("column_name", F.col("negative_values").cast("bigint"))

@@ -76,3 +76,14 @@ def engineered_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Integer codes of the Yes/No-style columns, long form."""
     return FE.label_encode(T.accounts(spark, base_dir))
+
+
+def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, column names, types and NULL counts of the raw export."""
+    return P.dataset_summary(T.raw_accounts(spark, base_dir))
+
+
+def negative_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Negative values per numeric account column (reported, not removed)."""
+    return P.negative_audit(T.accounts(spark, base_dir),
+                            ["senior_citizen", "tenure", "monthly_charges", "total_charges"])
