@@ -78,12 +78,15 @@ class _EncoderParams(Params):
                       typeConverter=TypeConverters.toString)
     vectorCol = Param(Params._dummy(), "vectorCol", "optional ML vector output column",
                       typeConverter=TypeConverters.toString)
+    dropFirstCols = Param(Params._dummy(), "dropFirstCols",
+                          "categorical columns whose first sorted category gets no indicator",
+                          typeConverter=TypeConverters.toListString)
 
     def __init__(self):
         super().__init__()
         self._setDefault(numericCols=list(schema.NUMERIC_FEATURES),
                          categoricalCols=list(schema.CATEGORICAL_FEATURES),
-                         outputCol="features", vectorCol="")
+                         outputCol="features", vectorCol="", dropFirstCols=[])
 
 
 class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -93,7 +96,8 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
     Numerics come first, then each column's indicators."""
 
     @keyword_only
-    def __init__(self, *, numericCols=None, categoricalCols=None, outputCol=None, vectorCol=None):
+    def __init__(self, *, numericCols=None, categoricalCols=None, outputCol=None, vectorCol=None,
+                 dropFirstCols=None):
         super().__init__()
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
@@ -115,6 +119,8 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
             values = list(first[f"voc_{j}"] or [])
             if len(values) > MAX_VOCABULARY:
                 raise ValueError(f"{c}: {len(values)} categories is too many to one-hot encode")
+            if c in self.getOrDefault("dropFirstCols"):
+                values = values[1:]
             vocab.append(values)
         state = {
             "numeric": [{"column": c, "median": medians[i], "mean": second[f"mean_{i}"],
@@ -133,7 +139,8 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
     state = Param(Params._dummy(), "state", "fitted state as JSON", typeConverter=TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, state=None, outputCol=None, vectorCol=None, numericCols=None, categoricalCols=None):
+    def __init__(self, *, state=None, outputCol=None, vectorCol=None, numericCols=None, categoricalCols=None,
+                 dropFirstCols=None):
         super().__init__()
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
@@ -175,6 +182,16 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
         return out
 
 
+# Columns the notebook one-hot encodes without their first category.
+DROP_FIRST_COLUMNS = ["gender", "internet_service", "contract", "payment_method"]
+
+
+def one_hot_drop_first(train: DataFrame, columns=None) -> "FeatureEncoderModel":
+    """An encoder whose listed columns lose their first sorted category (the
+    reference level), the notebook's encoding for linear models."""
+    return FeatureEncoder(outputCol="features", dropFirstCols=list(columns or DROP_FIRST_COLUMNS)).fit(train)
+
+
 def fit_minmax(df: DataFrame, col: str, size: int) -> tuple[list, list]:
     """Per-slot min and max of an array<double> column (one aggregate)."""
     row = df.agg(*[F.min(F.col(col)[i]).alias(f"lo{i}") for i in range(size)],

@@ -140,17 +140,29 @@ def holdout_scores(model, test: DataFrame) -> dict:
     return m
 
 
-def cv_auc(family: MD.Family, train: DataFrame, k: int = 5, seed: int = schema.DEFAULT_SEED,
-           pool: ThreadPoolExecutor | None = None) -> float:
-    """Mean ROC AUC over k stratified folds of the training rows."""
-    folds = S.stratified_folds(train, "label", k, seed, order_cols=["customer_id", "features", "label"]).cache()
+def training_partitions(n_rows: int, rows_per_partition: int = 200_000) -> int:
+    """Partitions for a training frame: small splits fit in one task (the
+    iterative learners then run one task per step), large ones spread out."""
+    return max(1, math.ceil(n_rows / rows_per_partition))
+
+
+def _fold_frame(train: DataFrame, k: int, seed: int) -> DataFrame:
+    return S.stratified_folds(train.drop("weight"), "label", k, seed,
+                              order_cols=["customer_id", "features", "label"])
+
+
+def _fold_auc(family: MD.Family, folds: DataFrame, i: int) -> float:
+    fit_rows = S.class_weights(folds.filter(F.col("fold") != i), "label")
+    fitted = MD.fit_family(family, fit_rows)
+    return M.roc_auc(_pairs(fitted.score(folds.filter(F.col("fold") == i)))).first()[0]
 
-    def one(i):
-        fit_rows = folds.filter(F.col("fold") != i)
-        fitted = MD.fit_family(family, S.class_weights(fit_rows.drop("weight"), "label"))
-        return M.roc_auc(_pairs(fitted.score(folds.filter(F.col("fold") == i)))).first()[0]
 
-    aucs = list(pool.map(one, range(k))) if pool else [one(i) for i in range(k)]
+def cv_auc(family: MD.Family, train: DataFrame, k: int = 5, seed: int = schema.DEFAULT_SEED,
+           parallelism: int = 1) -> float:
+    """Mean ROC AUC over k stratified folds of the training rows."""
+    folds = _fold_frame(train, k, seed).cache()
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        aucs = list(pool.map(lambda i: _fold_auc(family, folds, i), range(k)))
     folds.unpersist()
     return sum(aucs) / len(aucs)
 
@@ -159,16 +171,33 @@ def run_model_comparison(spark: SparkSession, prep: Prepared, out_dir: str, fami
                          folds: int = 5, parallelism: int = 8) -> DataFrame:
     """Fit every family on the training rows, score the holdout, cross-validate
     on the training rows, write the leaderboard, the winner's name and the
-    winning model with its transformer."""
+    winning model with its transformer.
+
+    The 9 holdout fits and 45 fold fits are independent, so they run as one
+    pool of concurrent Spark jobs, longest families first; all families share
+    one cached fold assignment."""
     families = families or MD.comparison_families()
-    train = prep.train.cache()
+    n = prep.train.count()
+    parts = training_partitions(n)
+    train = prep.train.repartition(parts).cache()
     test = prep.test.cache()
+    fold_frame = _fold_frame(train, folds, schema.DEFAULT_SEED).repartition(parts).cache()
+    fold_frame.count()
+    tasks = [(fi, None) for fi in range(len(families))] + \
+            [(fi, k) for fi in range(len(families)) for k in range(folds)]
+    cost = {"gbt": 3, "adaboost": 2, "svm": 2, "rbf_svm": 2, "forest": 1}
+    tasks.sort(key=lambda t: -cost.get(families[t[0]].kind, 0) * (families[t[0]].params.get("maxIter", 100)))
+
+    def run(task):
+        fi, k = task
+        if k is None:
+            return MD.fit_family(families[fi], train)
+        return _fold_auc(families[fi], fold_frame, k)
+
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fits = [pool.submit(MD.fit_family, f, train) for f in families]
-        with ThreadPoolExecutor(max_workers=parallelism) as inner:
-            cvs = [pool.submit(cv_auc, f, train, folds, schema.DEFAULT_SEED, inner) for f in families]
-            models = [f.result() for f in fits]
-            cv_values = [c.result() for c in cvs]
+        results = dict(zip(tasks, pool.map(run, tasks)))
+    models = [results[(fi, None)] for fi in range(len(families))]
+    cv_values = [sum(results[(fi, k)] for k in range(folds)) / folds for fi in range(len(families))]
     rows = []
     for fam, model, cv in zip(families, models, cv_values):
         m = holdout_scores(model, test)
@@ -181,6 +210,7 @@ def run_model_comparison(spark: SparkSession, prep: Prepared, out_dir: str, fami
     board.write.mode("overwrite").parquet(f"{out_dir}/leaderboard")
     write_json_record(spark, {"winner": rows[best][0]}, f"{out_dir}/winner")
     MD.save_pipeline(prep.encoder, models[best], f"{out_dir}/best_model")
+    fold_frame.unpersist()
     return spark.read.parquet(f"{out_dir}/leaderboard").orderBy(F.col("roc_auc").desc(), F.col("model"))
 
 
