@@ -1,6 +1,6 @@
 """Cleaning the raw customer export into a typed, labelled account table.
 
-The steps run in the loader's order, because it matters: rows are compared
+The steps run in a fixed order, because it matters: rows are compared
 for duplicates before any trimming, and the fill median for totals includes
 rows that the label step later drops.
 
@@ -40,14 +40,15 @@ class LabelError(ValueError):
 
 @dataclass
 class CleaningResult:
-    """The cleaned table plus the counts the loader reports."""
+    """The cleaned table plus the counts the cleaning reports."""
 
     cleaned: DataFrame
     deduplicated: DataFrame
     labelled_before_drop: DataFrame
 
     def duplicates_removed(self, raw: DataFrame) -> int:
-        return raw.count() - self.deduplicated.count()
+        # The typed table has one row per distinct raw row.
+        return raw.count() - self.labelled_before_drop.count()
 
     def negative_counts(self) -> dict[str, int]:
         """Values below 0 per numeric column; nothing is removed."""

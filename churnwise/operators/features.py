@@ -182,13 +182,13 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
         return out
 
 
-# Columns the notebook one-hot encodes without their first category.
+# Columns encoded without their first category by the reduced one-hot encoding.
 DROP_FIRST_COLUMNS = ["gender", "internet_service", "contract", "payment_method"]
 
 
 def one_hot_drop_first(train: DataFrame, columns=None) -> "FeatureEncoderModel":
     """An encoder whose listed columns lose their first sorted category (the
-    reference level), the notebook's encoding for linear models."""
+    reference level), a full-rank encoding for linear models."""
     return FeatureEncoder(outputCol="features", dropFirstCols=list(columns or DROP_FIRST_COLUMNS)).fit(train)
 
 

@@ -17,9 +17,12 @@ from churnwise.sources.files import write_json_record
 
 def clean_raw_accounts(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[DataFrame, dict]:
     """Clean ``raw``, write the cleaned table under ``out_dir/cleaned`` and the
-    loader's counts under ``out_dir/cleaning_report``; fail on a present label
+    cleaning counts under ``out_dir/cleaning_report``; fail on a present label
     that is neither yes nor no.  Returns the written table and the report."""
     result = C.clean_accounts(raw)
+    # Every report count and the cleaned table read the typed rows; keep them
+    # so the duplicate-removal shuffle and the median run once.
+    result.labelled_before_drop.persist()
     result.validate()
     result.cleaned.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
     cleaned = spark.read.parquet(f"{out_dir}/cleaned")
@@ -30,6 +33,7 @@ def clean_raw_accounts(spark: SparkSession, raw: DataFrame, out_dir: str) -> tup
         "rows_written": cleaned.count(),
     }
     write_json_record(spark, report, f"{out_dir}/cleaning_report")
+    result.labelled_before_drop.unpersist()
     return cleaned, report
 
 

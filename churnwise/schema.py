@@ -34,7 +34,7 @@ ADDON_COLUMNS = [
     "tech_support", "streaming_tv", "streaming_movies",
 ]
 
-# Yes/No service and billing columns whose spellings the loader normalises
+# Yes/No service and billing columns whose spellings cleaning normalises
 # (the label is normalised the same way).
 FLAG_COLUMNS = [
     "partner", "dependents", "phone_service", "multiple_lines",
