@@ -10,7 +10,6 @@ session and folder and reused by the jobs that read them.
 
 from __future__ import annotations
 
-import json
 import math
 import random
 import time
@@ -347,8 +346,7 @@ def _utc(t: float):
 
 
 def trial_record(number: int, value, start: float, end: float, params: dict, state: str) -> tuple:
-    ts = _utc
-    return (number, value, ts(start), ts(end), params["maxIter"], params["stepSize"], params["maxDepth"],
+    return (number, value, _utc(start), _utc(end), params["maxIter"], params["stepSize"], params["maxDepth"],
             params["minInstancesPerNode"], params["subsamplingRate"], state)
 
 
@@ -402,10 +400,6 @@ def hyperparameter_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_hyperparameter_tuning(spark, prepared(spark, base_dir), job_output_dir(spark, "hyperparameter_tuning"))
 
 
-def settings_json(params: dict) -> str:
-    return json.dumps(params, sort_keys=True)
-
-
 def run_score_attribution(spark: SparkSession, model, prep: Prepared, out_dir: str,
                           background_size: int = 200, seed: int = schema.DEFAULT_SEED) -> DataFrame:
     """Shapley attributions of the saved boosted-tree model for every encoded
