@@ -15,12 +15,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.scorer import LinearScorer, sigmoid
+from churnwise.functions.text import no_service_as_no, strip_ws
+
+
+MAX_DISTINCT_INPUTS = 100_000
+
+
+def _cleaned_inputs(scorer: LinearScorer) -> dict:
+    """Each source column as the scorer reads it: numbers as doubles, texts
+    trimmed with the no-service placeholders mapped to No."""
+    out = {}
+    for t in scorer.features:
+        c = t.source_column
+        if c is None or c in out:
+            continue
+        if t.kind == "numeric":
+            out[c] = F.col(c).cast("double")
+        else:
+            out[c] = no_service_as_no(strip_ws(F.col(c).cast("string")))
+    return out
 
 
 def background_means(background: DataFrame, scorer: LinearScorer) -> list[float]:
-    zs = scorer.z_columns()
-    row = background.agg(*[F.avg(z).alias(f"m{i}") for i, z in enumerate(zs)]).first()
-    return [row[f"m{i}"] if row[f"m{i}"] is not None else 0.0 for i in range(len(zs))]
+    """Mean z of every feature over the background.
+
+    Numeric z is linear in its filled input, so one average per numeric term
+    suffices; categorical z is an indicator, so its mean is a share read off
+    per-value counts of each cleaned input column (an exploded count with
+    map-side partial aggregation; the count table is size-checked).
+    """
+    cleaned = _cleaned_inputs(scorer)
+    cat_cols = sorted({t.source_column for t in scorer.features
+                       if t.kind != "numeric" and t.source_column is not None})
+    num_terms = [t for t in scorer.features if t.kind == "numeric" and t.source_column is not None]
+
+    def filled(t):
+        x = cleaned[t.source_column].cast("double")
+        return F.coalesce(x, F.lit(float(t.fill_value))) if t.fill_value is not None else x
+
+    head = background.agg(F.count(F.lit(1)).alias("n"),
+                          *[F.avg(filled(t)).alias(f"a{i}") for i, t in enumerate(num_terms)]).first()
+    n = head["n"]
+    counts: dict[tuple, int] = {}
+    if cat_cols and n:
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), cleaned[c].cast("string").alias("v"))
+                                    for c in cat_cols]))
+        table = background.select(pairs.alias("kv")).groupBy("kv.c", "kv.v").count()
+        if table.count() > MAX_DISTINCT_INPUTS:
+            raise ValueError("categorical inputs have too many distinct values to summarise")
+        counts = {(r["c"], r["v"]): r["count"] for r in table.collect()}
+    means = []
+    num_avg = {id(t): head[f"a{i}"] for i, t in enumerate(num_terms)}
+    for t in scorer.features:
+        scale = t.scale if t.scale else 1.0
+        if t.kind == "numeric":
+            if t.source_column is None:
+                avg = float(t.fill_value) if t.fill_value is not None else None
+            else:
+                avg = num_avg[id(t)]
+            means.append((avg - t.center) / scale if avg is not None and n else 0.0)
+            continue
+        if not n:
+            means.append(0.0)
+            continue
+        if t.source_column is None:
+            means.append(1.0 if t.fill_value is not None and t.fill_value == t.category else 0.0)
+            continue
+        hits = counts.get((t.source_column, t.category), 0) if t.category is not None else 0
+        if t.fill_value is not None and t.category is not None and t.fill_value == t.category:
+            hits += counts.get((t.source_column, None), 0)
+        means.append(hits / n)
+    return means
 
 
 def contributions(accounts: DataFrame, scorer: LinearScorer, background: DataFrame | None = None,
