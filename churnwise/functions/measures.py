@@ -30,8 +30,15 @@ def lost_revenue(charge_col="monthly_charges", churn_col="churn") -> Column:
 def percent(numerator: Column, denominator: Column, digits: int) -> Column:
     """round(100 * num / den, digits), half-up on the exact decimal quotient;
     NULL on a zero or NULL denominator."""
-    num = numerator.cast("decimal(38,10)") * F.lit(100)
-    return F.round(F.try_divide(num, denominator.cast("decimal(38,10)")), digits).cast("double")
+    num = numerator.cast("decimal(20,2)") * F.lit(100)
+    return F.round(F.try_divide(num, denominator.cast("decimal(20,2)")), digits).cast("double")
+
+
+def rounded_mean(column, digits: int, factor: int = 1) -> Column:
+    """round(factor * mean, digits), half-up and once: the quotient keeps at
+    least 14 decimals, where the average of a decimal is already rounded."""
+    total = F.sum(_col(column).cast("decimal(12,4)")) * F.lit(factor)
+    return F.round(F.try_divide(total, F.count(_col(column)).cast("decimal(18,0)")), digits).cast("double")
 
 
 def round_half_up(c: Column, digits: int) -> Column:

@@ -70,8 +70,7 @@ class RegistrationResult:
     rounds: int
 
 
-def register_batches(accounts: DataFrame, signups: DataFrame, checkpoint, load_time=None,
-                     max_rounds: int = 10_000) -> RegistrationResult:
+def register_batches(accounts: DataFrame, signups: DataFrame, checkpoint, load_time=None) -> RegistrationResult:
     """Decide every batch and return the per-batch outcome and the rows to append.
 
     ``checkpoint`` materialises a small DataFrame (one row per batch) between
@@ -93,7 +92,7 @@ def register_batches(accounts: DataFrame, signups: DataFrame, checkpoint, load_t
     state = checkpoint(clean_batches.withColumn("_status", F.lit(0)))
 
     rounds = 0
-    while rounds < max_rounds:
+    while True:  # each round decides at least the first open batch
         rounds += 1
         live = cand.join(state.filter(F.col("_status") >= 0), "batch_id")
         per_key = live.groupBy(key).agg(

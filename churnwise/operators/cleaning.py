@@ -60,12 +60,12 @@ class CleaningResult:
     def missing_label_rows(self) -> int:
         return self.labelled_before_drop.filter(_missing_label(F.col("churn"))).count()
 
-    def invalid_labels(self, limit: int = 50) -> list[str]:
-        """Distinct present labels that are neither yes nor no (bounded list)."""
+    def invalid_labels(self) -> list[str]:
+        """Distinct present labels that are neither yes nor no."""
         bad = (self.labelled_before_drop
                .filter(~_missing_label(F.col("churn")))
                .filter(~F.lower("churn").isin("yes", "no"))
-               .select("churn").distinct().limit(limit))
+               .select("churn").distinct())
         return [r[0] for r in bad.collect()]
 
     def validate(self) -> None:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions.measures import churned_count, is_churned, lost_revenue, percent
+from churnwise.functions.measures import churned_count, is_churned, lost_revenue, percent, rounded_mean
 
 
 def _rate_table(df: DataFrame, key: Column | str, name: str) -> DataFrame:
@@ -61,9 +61,8 @@ def demographics(accounts: DataFrame) -> DataFrame:
     """Accounts, mean monthly charge (2 dp) and mean tenure (1 dp) per gender."""
     return (accounts.groupBy("gender")
             .agg(F.count(F.lit(1)).alias("total"),
-                 F.round(F.avg("monthly_charges"), 2).cast("double").alias("avg_monthly_charges"),
-                 F.round(F.avg(F.col("tenure").cast("decimal(12,0)")), 1).cast("double")
-                 .alias("avg_tenure_months")))
+                 rounded_mean("monthly_charges", 2).alias("avg_monthly_charges"),
+                 rounded_mean("tenure", 1).alias("avg_tenure_months")))
 
 
 def service_adoption(accounts: DataFrame) -> DataFrame:
@@ -127,10 +126,9 @@ def revenue_by_internet(accounts: DataFrame) -> DataFrame:
 def churned_vs_retained(accounts: DataFrame) -> DataFrame:
     return (accounts.groupBy("churn")
             .agg(F.count(F.lit(1)).alias("customers"),
-                 F.round(F.avg("monthly_charges"), 2).cast("double").alias("avg_monthly"),
-                 F.round(F.avg("total_charges"), 2).cast("double").alias("avg_total"),
-                 F.round(F.avg(F.col("tenure").cast("decimal(12,0)")), 1).cast("double")
-                 .alias("avg_tenure")))
+                 rounded_mean("monthly_charges", 2).alias("avg_monthly"),
+                 rounded_mean("total_charges", 2).alias("avg_total"),
+                 rounded_mean("tenure", 1).alias("avg_tenure")))
 
 
 def observed_kpis(accounts: DataFrame) -> DataFrame:
@@ -139,13 +137,13 @@ def observed_kpis(accounts: DataFrame) -> DataFrame:
         churned_count().alias("total_churned"),
         F.sum("monthly_charges").alias("_revenue"),
         lost_revenue().alias("_lost"),
-        F.avg(F.col("tenure").cast("decimal(12,0)")).alias("_tenure"))
+        rounded_mean("tenure", 1).alias("_tenure"))
     return agg.select(
         "total_customers", "total_churned",
         percent(F.col("total_churned"), F.col("total_customers"), 2).alias("churn_rate_pct"),
         F.col("_revenue").cast("decimal(18,2)").alias("total_monthly_revenue"),
         F.col("_lost").cast("decimal(18,2)").alias("revenue_at_risk"),
-        F.round("_tenure", 1).cast("double").alias("avg_customer_tenure"))
+        F.col("_tenure").alias("avg_customer_tenure"))
 
 
 def monthly_trend(accounts: DataFrame) -> DataFrame:
@@ -159,8 +157,7 @@ def risk_distribution(predictions: DataFrame) -> DataFrame:
     """Prediction rows and 100 x mean probability per logged band."""
     return (predictions.groupBy("risk_level")
             .agg(F.count(F.lit(1)).alias("customer_count"),
-                 F.round(F.avg("probability") * F.lit(100), 2).cast("double")
-                 .alias("avg_churn_probability_pct"))
+                 rounded_mean("probability", 2, factor=100).alias("avg_churn_probability_pct"))
             .orderBy(F.col("avg_churn_probability_pct").desc_nulls_last(),
                      F.col("risk_level").asc_nulls_first()))
 
@@ -211,6 +208,22 @@ def revenue_risk_view(accounts: DataFrame, predictions: DataFrame) -> DataFrame:
                      F.col("risk_level").asc_nulls_first()))
 
 
+def high_risk_view_latest(accounts: DataFrame, latest: DataFrame) -> DataFrame:
+    """Accounts whose latest prediction is in a high band, each once."""
+    return high_risk_view(accounts, latest)
+
+
+def revenue_risk_view_latest(accounts: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per band of the latest predictions: accounts, summed charge, mean probability."""
+    joined = latest.select("customer_id", "risk_level", "probability").join(
+        accounts.select("customer_id", "monthly_charges"), "customer_id")
+    return (joined.groupBy("risk_level")
+            .agg(F.count(F.lit(1)).alias("customer_count"),
+                 F.sum("monthly_charges").cast("decimal(18,2)").alias("monthly_revenue_at_risk"),
+                 rounded_mean("probability", 2, factor=100).alias("avg_churn_prob_pct"))
+            .orderBy(F.col("monthly_revenue_at_risk").desc_nulls_first(), F.col("risk_level").asc_nulls_first()))
+
+
 def latest_predictions(predictions: DataFrame) -> DataFrame:
     """Each account's most recent logged prediction and its number of log rows.
 

@@ -105,3 +105,13 @@ def revenue_risk_view(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_prediction_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
     """The most recent logged prediction of every account, with its log count."""
     return R.latest_predictions(T.score_log(spark, base_dir))
+
+
+def high_risk_view_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts whose latest prediction is High, Very High or Critical, each account once."""
+    return R.high_risk_view_latest(T.accounts(spark, base_dir), latest_prediction_per_customer(spark, base_dir))
+
+
+def revenue_risk_view_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per band of the latest predictions: accounts, summed charge and mean probability."""
+    return R.revenue_risk_view_latest(T.accounts(spark, base_dir), latest_prediction_per_customer(spark, base_dir))

@@ -39,7 +39,6 @@ REQUEST_SCHEMA = T.StructType([
 # tenure sent as 12, 12.0 or "12" parses the same way afterwards.
 BODY_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in schema.REQUEST_DEFAULTS])
 NUMERIC_FIELDS = {"tenure", "MonthlyCharges", "TotalCharges"}
-DEDUP_DELAY = "1 hour"
 
 RESULT_COLUMNS = ["request_id", "customer_id", "prediction", "prediction_label", "probability", "risk_level"]
 
@@ -82,8 +81,10 @@ def score_requests(parsed: DataFrame, scorer: LinearScorer) -> DataFrame:
                     risk_band("probability").alias("risk_level")))
 
 
-def deduplicated(requests: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    return requests.withWatermark("received_at", delay).dropDuplicates(["request_id", "received_at"])
+def deduplicated(requests: DataFrame) -> DataFrame:
+    """Each request once.  There is no watermark, so a request in a late file is
+    scored like any other; the state keeps every request id."""
+    return requests.dropDuplicates(["request_id"])
 
 
 @dataclass
