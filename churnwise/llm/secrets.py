@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 MIN_LENGTH = 16
 DICTIONARY_WORDS = 200
-DICTIONARY_DOCS = 5_000
 TREES = 40
 CONTEXT = ["path", "before", "before_that", "after"]
 SHAPE = ["length", "kind_changes", "digit_share", "letter_kinds", "word_cover"]
@@ -45,15 +44,11 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def common_words(docs: DataFrame, text_col: str = "text", words: int = DICTIONARY_WORDS,
-                 sample_docs: int = DICTIONARY_DOCS) -> list[str]:
-    """The most frequent words of four letters and more, from about ``sample_docs`` texts chosen by hash."""
-    texts = docs.select(F.col(text_col).alias("text")).dropna()
-    share = min(1.0, sample_docs / max(1, texts.count()))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    counted = chosen.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("([a-z]{4,})"), 1)).alias("word"))
-    top = counted.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words)
-    return [row["word"] for row in top.collect()]
+def common_words(docs: DataFrame, text_col: str = "text", words: int = DICTIONARY_WORDS) -> list[str]:
+    """The most frequent words of four letters and more in all texts."""
+    found = F.regexp_extract_all(F.lower(text_col), F.lit("([a-z]{4,})"), 1)
+    counted = docs.select(F.explode(found).alias("word")).groupBy("word").count()
+    return [row["word"] for row in counted.orderBy(F.desc("count"), "word").limit(words).collect()]
 
 
 def describe(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
