@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.session import scratch_dir
+
 MIN_LENGTH = 16
 DICTIONARY_WORDS = 200
 TREES = 40
@@ -46,8 +48,8 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def common_words(docs: DataFrame, text_col: str = "text", words: int = DICTIONARY_WORDS) -> list[str]:
     """The most frequent words of four letters and more in all texts."""
-    found = F.regexp_extract_all(F.lower(text_col), F.lit("([a-z]{4,})"), 1)
-    counted = docs.select(F.explode(found).alias("word")).groupBy("word").count()
+    parts = docs.select(F.explode(F.split(F.lower(text_col), "[^a-z]+")).alias("word"))
+    counted = parts.where(F.length("word") >= 4).groupBy("word").count()
     return [row["word"] for row in counted.orderBy(F.desc("count"), "word").limit(words).collect()]
 
 
@@ -67,8 +69,15 @@ def describe(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
 
 
 def fit_secret_filter(findings: DataFrame, dictionary: list[str], trees: int = TREES, seed: int = 11) -> PipelineModel:
-    """Train on reviewed findings: the columns of ``find_candidates`` and ``label`` (1 for a real secret)."""
+    """Train on reviewed findings: the columns of ``find_candidates`` and ``label`` (1 for a real secret).
+
+    The described findings are written to the shared checkpoint folder first,
+    since the forest reads them many times.
+    """
     rows = describe(findings.where("label in (0, 1)"), dictionary).withColumn("label", F.col("label").cast("double"))
+    folder = scratch_dir(findings.sparkSession, "secret_findings")
+    rows.write.parquet(folder)
+    rows = findings.sparkSession.read.parquet(folder)
     return Pipeline(stages=[
         FeatureHasher(inputCols=CONTEXT, outputCol="context", numFeatures=256),
         VectorAssembler(inputCols=[*SHAPE, "context"], outputCol="features"),
@@ -76,9 +85,14 @@ def fit_secret_filter(findings: DataFrame, dictionary: list[str], trees: int = T
     ]).fit(rows)
 
 
-def scan_secrets(docs: DataFrame, model: PipelineModel, dictionary: list[str], id_col: str = "doc_id",
-                 text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """Every candidate of every document with its score and whether it is taken for a secret."""
-    scored = model.transform(describe(find_candidates(docs, id_col, text_col, path_col), dictionary))
+def judge_candidates(candidates: DataFrame, model: PipelineModel, dictionary: list[str]) -> DataFrame:
+    """Each row of ``find_candidates`` with its score and whether it is taken for a secret."""
+    scored = model.transform(describe(candidates, dictionary))
     score = vector_to_array("probability")[1]
     return scored.select("doc_id", "position", "candidate", score.alias("score"), (score >= 0.5).alias("is_secret"))
+
+
+def scan_secrets(docs: DataFrame, model: PipelineModel, dictionary: list[str], id_col: str = "doc_id",
+                 text_col: str = "text", path_col: str = "source") -> DataFrame:
+    """Every candidate of every document, judged; an empty table, null and empty texts have none."""
+    return judge_candidates(find_candidates(docs, id_col, text_col, path_col), model, dictionary)
