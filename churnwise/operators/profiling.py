@@ -108,8 +108,8 @@ def box_stats(accounts: DataFrame, columns=None, label: str = "churn") -> DataFr
     """Quartiles, 1.5-IQR whiskers and outlier counts, overall and per label.
 
     Pass one computes the quartiles per (column, group); the result has one
-    row per group and is joined back (adaptive execution broadcasts it) for
-    pass two, which finds the whiskers and counts the outliers.
+    row per column and label value, so it is broadcast for pass two, which
+    finds the whiskers and counts the outliers.
     """
     columns = list(columns or BOX_COLUMNS)
     long = _long_values(accounts, columns, label)
@@ -120,7 +120,7 @@ def box_stats(accounts: DataFrame, columns=None, label: str = "churn") -> DataFr
     fenced = quart.withColumn("_iqr", F.col("q3") - F.col("q1")) \
         .withColumn("_lo", F.col("q1") - 1.5 * F.col("_iqr")) \
         .withColumn("_hi", F.col("q3") + 1.5 * F.col("_iqr"))
-    joined = long.join(fenced, ["column_name", "churn_group"])
+    joined = long.join(F.broadcast(fenced), ["column_name", "churn_group"])
     v = F.col("value")
     stats = joined.groupBy("column_name", "churn_group", "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
