@@ -1,4 +1,4 @@
-"""Removal of repeated runs of lines by winnowing, in DataFrame operations only.
+"""Removal of repeated lines, or runs of lines, by winnowing, in DataFrame operations only.
 
 Two documents that share ``min_lines`` consecutive lines also share the line
 that a sliding window of that length selects as its minimum, so only selected
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_LINES = 2
+MIN_LINES = 1
 WHITE_SPACE = " \t\r\v\f"
 
 

@@ -28,7 +28,7 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without the runs of lines that an earlier document or line already had."""
+    """Every document without the lines that an earlier document or line already had."""
     return remove_repeated_lines(read_table(spark, base_dir, "documents"))
 
 

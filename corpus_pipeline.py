@@ -8,6 +8,7 @@ shared checkpoint folder and reads it back for the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnwise.llm.bpe import encode_documents
 from churnwise.llm.decontamination import find_contamination
@@ -18,6 +19,9 @@ from churnwise.llm.queries import trained_quality_network
 from churnwise.session import scratch_dir
 from churnwise.sources.tables import read_table
 
+# Words in a line that is common by chance.
+SHORT_LINE = 10
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -26,10 +30,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without repeated runs of lines; a document that only had such lines goes."""
-    cleaned = remove_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''")
-    return docs.drop("text", "n_chars").join(
-        cleaned.selectExpr("doc_id", "text", "cast(length(text) as long) as n_chars"), "doc_id").select(docs.columns)
+    """Documents without repeated lines; a document that only had such lines goes.
+
+    One made only of short lines stays whole: each of them is common, but
+    together they can say something new.
+    """
+    cleaned = remove_repeated_lines(docs).selectExpr("doc_id", "n_removed", "text as rest")
+    short = F.forall(F.split("text", "\n"), lambda line: F.size(F.split(F.trim(line), r"\s+")) <= SHORT_LINE)
+    text = F.when(F.col("rest").rlike(r"\S") | ~short, F.col("rest")).otherwise(F.col("text"))
+    return (
+        docs.join(cleaned, "doc_id").withColumn("text", text).where(r"n_removed = 0 or text rlike '\\S'")
+        .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

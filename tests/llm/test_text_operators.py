@@ -21,6 +21,7 @@ from churnwise.llm.near_dedup import find_near_duplicates
 from churnwise.llm.quality import fit_quality, score_quality
 from churnwise.llm.secrets import fit_secret_filter, scan_secrets
 from churnwise.llm.substring_dedup import remove_repeated_runs
+from corpus_pipeline import drop_repeated_lines
 
 WORDS = [f"w{i}" for i in range(60)] + ["Haus", "été", "it's"]
 
@@ -62,7 +63,7 @@ def test_exact_duplicates(docs, empty):
     assert mark_exact_duplicates(empty).count() == 0
 
 
-@pytest.mark.parametrize("run", [2, 3])
+@pytest.mark.parametrize("run", [1, 2, 3])
 def test_repeated_lines(spark, run):
     rng = random.Random(run)
     texts = ["\n".join(rng.choice(["a", " b ", "c", "", "d\t", "é"]) for _ in range(rng.randrange(0, 12)))
@@ -83,6 +84,15 @@ def test_repeated_lines(spark, run):
         assert found[i].n_removed == len(gone)
 
 
+def test_single_repeated_lines_go_but_not_documents_of_short_ones(spark):
+    notice = "All rights in this made up text are reserved by nobody at all, now and later."
+    texts = [f"first\n{notice}\nyes", f"second\n{notice}\nno", notice, "no\n\nyes", None]
+    frame = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    assert [by_id(remove_repeated_lines(frame))[i].text for i in range(5)] == [texts[0], "second\nno", "", "", None]
+    kept = by_id(drop_repeated_lines(spark, frame, ""))
+    assert {i: row.text for i, row in kept.items()} == {0: texts[0], 1: "second\nno", 3: "no\n\nyes", 4: None}
+
+
 def test_repeated_runs(docs, empty):
     texts = [(t or "").split() for t in made_texts()]
     seen = Counter(tuple(t[i:i + 35]) for t in texts for i in range(len(t) - 34))
