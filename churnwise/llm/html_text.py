@@ -1,17 +1,20 @@
 """Main text of web pages by two passes of block rules.
 
 The first pass decides the clear blocks: link lists, menus, adverts and other
-marked regions are boilerplate; long blocks rich in stop words are text.  The
-second pass gives each short, undecided block the label of the nearest decided
+marked regions are boilerplate; long blocks rich in stop words are text.  A mark
+on a region that holds most of the article is taken for a layout name.  The second
+pass gives each short, undecided block the label of the nearest decided
 blocks, looking only inside its own article where the page marks one.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,8 +58,9 @@ class Block:
 
     text: str
     linked: int
-    noise: bool
+    marks: tuple[int, ...]
     article: int
+    noise: bool = False
 
 
 def _is_marked(attributes: str) -> bool:
@@ -66,7 +70,7 @@ def _is_marked(attributes: str) -> bool:
 
 def blocks(html: str) -> Iterator[Block]:
     """The text blocks of a page in order; broken and unclosed markup is tolerated."""
-    open_tags: list[tuple[str, bool, int]] = []
+    open_tags: list[tuple[str, tuple[int, ...], int]] = []
     pieces: list[str] = []
     linked, in_link, articles, at = 0, False, 0, 0
 
@@ -81,7 +85,7 @@ def blocks(html: str) -> Iterator[Block]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            yield Block(text, linked, any(t[1] for t in open_tags), open_tags[-1][2] if open_tags else 0)
+            yield Block(text, linked, *(open_tags[-1][1:] if open_tags else ((), 0)))
         pieces.clear()
         linked = 0
 
@@ -112,16 +116,38 @@ def blocks(html: str) -> Iterator[Block]:
                     del open_tags[depth:]
                     break
         elif name not in VOID_TAGS and name not in ("p", "span") and not attributes.endswith("/"):
-            article = open_tags[-1][2] if open_tags else 0
+            marks, article = open_tags[-1][1:] if open_tags else ((), 0)
             noise = name in NOISE_TAGS or name == "header" and not article
             if name in ("article", "main") and not article:
                 articles += 1
                 article = articles
-            open_tags.append((name, noise or (name not in ("html", "body") and _is_marked(attributes)), article))
+            if noise or name not in ("html", "body") and _is_marked(attributes):
+                marks = (*marks, found.start())
+            open_tags.append((name, marks, article))
     take(html[at:])
     yield from finish()
 
 
+def _settle_marks(found: list[Block]) -> bool:
+    """Set ``noise`` on the blocks of marked regions; True when the page marks its article.
+
+    A region that holds most of the article is not noise.  The article is the
+    ``article`` or ``main`` element with the most text outside links.  It is the
+    whole page when there is none, or only small ones inside marked regions.
+    """
+    size = lambda some: sum(len(b.text) - b.linked for b in some)
+    inside = [b for b in found if b.article]
+    has_article = any(not b.marks for b in inside) or 2 * size(inside) > size(found)
+    inside.sort(key=lambda b: b.article)
+    article = max((list(own) for _, own in groupby(inside, lambda b: b.article)), key=size) if has_article else found
+    held, half = Counter(), size(article) / 2
+    for block in article:
+        held.update(dict.fromkeys(block.marks, len(block.text) - block.linked))
+    for block in found:
+        block.noise = any(held[mark] <= half for mark in block.marks)
+    return has_article
+
+
 def _decide(block: Block, has_article: bool) -> bool | None:
     """True for text, False for boilerplate, None when the block is too short to tell."""
     if block.noise or has_article and not block.article or block.linked > LINK_SHARE * len(block.text):
@@ -136,7 +162,7 @@ def _decide(block: Block, has_article: bool) -> bool | None:
 def main_text(html: str) -> str:
     """Text blocks of the article, joined by one space; empty when there are none."""
     found = list(blocks(html))
-    has_article = any(b.article for b in found)
+    has_article = _settle_marks(found)
     labels = [_decide(b, has_article) for b in found]
     kept = []
     for i, (block, label) in enumerate(zip(found, labels)):

@@ -175,6 +175,18 @@ def test_main_text(spark):
     assert [r.text for r in extract_main_text(pages).orderBy("page_id").collect()] == [want, "", ""]
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content-sidebar-wrap">{}</div>', '<main class="has-sidebar">{}</main>',
+    '<form id="aspnetForm">{}</form>', '<main><h1>Title</h1><div class="social-share-on">{}</div></main>',
+    '<div class="no-comments"><article>{}</article></div>'])
+def test_layout_names_do_not_hide_the_article(wrapper):
+    text = "This is the text of the article, and it is long enough to be a block of its own on the page."
+    menu = '<div class="sidebar">This is the list of all the things that you can buy in the shop for now.</div>'
+    teaser = '<aside class="related"><article>This is the start of one more text, and it is not for this page.</article></aside>'
+    page = wrapper.format(f"<p>{text}</p><p>{text}</p>{menu}") + teaser
+    assert main_text(f"<html><body>{page}</body></html>").removeprefix("Title ") == f"{text} {text}"
+
+
 def test_languages(spark, empty):
     rng = random.Random(1)
     made = {"aa": ["bado", "kelu", "mira", "tona"], "bb": ["schrup", "zweng", "kraft", "pflitz"]}
