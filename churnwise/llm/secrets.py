@@ -1,6 +1,6 @@
 """Secret scan: candidate strings filtered by a random forest trained on labelled findings.
 
-Candidates are long strings with letters and digits.  The forest sees their
+Candidates are assigned values, mixed strings and long ones.  The forest sees their
 length, how often neighbouring characters change kind, how much of them common
 words cover, the path they were found under and the words around them, and
 learns from reviewed findings which are false alarms.
@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from churnwise.session import scratch_dir
 
-MIN_LENGTH = 16
+LONG_WORD = 16
+_BREAKS = r"""\s"'`,;()<>\[\]{}"""
+# Base64 text with its padding, a word, or a single sign.
+WORD = (rf"""[A-Za-z0-9_\-+/.]{{{LONG_WORD},}}+={{1,2}}(?!["'`]?[^{_BREAKS}])"""
+        rf"""|[\p{{L}}\p{{M}}\p{{N}}_\-+/.]++|[^{_BREAKS}]""")
+MIXED = r"\p{L}.*[0-9]|[0-9].*\p{L}|\p{Ll}\p{Lu}"
 DICTIONARY_WORDS = 200
 TREES = 40
 CONTEXT = ["path", "before", "before_that", "after"]
@@ -25,22 +30,24 @@ SHAPE = ["length", "kind_changes", "digit_share", "letter_kinds", "word_cover"]
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    path_col: str = "source", min_length: int = MIN_LENGTH) -> DataFrame:
+                    path_col: str = "source") -> DataFrame:
     """doc_id, path, position, candidate and the words around it, for every candidate in a text.
 
-    Texts are cut at white space, quotes, brackets, commas and semicolons.  A
-    candidate has at least ``min_length`` characters out of ASCII letters,
-    digits and ``_-+/=.``, a letter and a digit.  Null texts have none; a
-    missing neighbour or path is an empty string.
+    Texts are cut at white space, quotes, brackets, commas and semicolons; every
+    other sign but ``_-+/.`` is a word of its own, and so is ``=`` except at the end of
+    long base64 text.  A candidate is any word right after ``=`` or ``:``, any word
+    with letters and digits or with a capital after a small letter, and any word
+    of ``LONG_WORD`` characters; that leaves out the plain words of running text.
+    Null texts have none; a missing neighbour or path is an empty string.
     """
     words = docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"),
-        F.split(F.col(text_col), r"[\s\"'`,;()<>\[\]{}]+").alias("words"))
+        F.regexp_extract_all(F.col(text_col), F.lit(WORD), F.lit(0)).alias("words"))
     near = lambda step: F.lower(F.coalesce(F.get("words", F.col("position") + step), F.lit("")))
     return (
         words.select("doc_id", "path", "words", F.posexplode("words").alias("position", "candidate"))
-        .where(F.length("candidate") >= min_length)
-        .where(F.col("candidate").rlike(r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_\-+/=.]+$"))
+        .where(F.col("candidate").rlike(r"[\p{L}\p{N}]"))
+        .where((F.length("candidate") >= LONG_WORD) | near(-1).isin("=", ":") | F.col("candidate").rlike(MIXED))
         .select("doc_id", "path", "position", "candidate", near(-1).alias("before"),
                 near(-2).alias("before_that"), near(1).alias("after"))
     )

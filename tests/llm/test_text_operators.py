@@ -19,7 +19,7 @@ from churnwise.llm.language import fit_languages, identify_languages
 from churnwise.llm.line_dedup import remove_repeated_lines
 from churnwise.llm.near_dedup import find_near_duplicates
 from churnwise.llm.quality import fit_quality, score_quality
-from churnwise.llm.secrets import fit_secret_filter, scan_secrets
+from churnwise.llm.secrets import find_candidates, fit_secret_filter, scan_secrets
 from churnwise.llm.substring_dedup import remove_repeated_runs
 from corpus_pipeline import drop_repeated_lines
 
@@ -211,6 +211,19 @@ def test_quality(spark, docs, empty):
     assert score_quality(empty, network).count() == 0
 
 
+def test_secret_candidates(spark):
+    # Made up for the test, as are all names and hosts.
+    texts = {"password:Zx9kQ2 and": ["Zx9kQ2"], "see https://user:hunterkey@host.example": ["//user", "hunterkey"],
+             "key=aB3dE6gH9jK2mN5p# or": ["aB3dE6gH9jK2mN5p"], 'api_key = "qwertzuiop"!': ["qwertzuiop"],
+             "k: 'QUJDREVGR0hJSktMTU5PUA=='": ["QUJDREVGR0hJSktMTU5PUA=="], "AN_ACCESS_KEY_ID='abc'": ["AN_ACCESS_KEY_ID", "abc"],
+             "the été is (long) & warm.": []}
+    rows = find_candidates(spark.createDataFrame([(t, t, "") for t in texts], "doc_id string, text string, source string"))
+    found = {t: [] for t in texts}
+    for row in rows.orderBy("doc_id", "position").collect():
+        found[row.doc_id].append(row.candidate)
+    assert found == texts
+
+
 def test_secrets(spark):
     rng = random.Random(4)
     code = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
