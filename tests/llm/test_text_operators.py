@@ -21,7 +21,8 @@ from churnwise.llm.near_dedup import find_near_duplicates
 from churnwise.llm.quality import fit_quality, score_quality
 from churnwise.llm.secrets import find_candidates, fit_secret_filter, scan_secrets
 from churnwise.llm.substring_dedup import remove_repeated_runs
-from corpus_pipeline import drop_repeated_lines
+from churnwise.sources.tables import read_table
+from corpus_pipeline import drop_contaminated, drop_low_quality, drop_near_duplicates, drop_repeated_lines
 
 WORDS = [f"w{i}" for i in range(60)] + ["Haus", "été", "it's"]
 
@@ -93,6 +94,22 @@ def test_single_repeated_lines_go_but_not_documents_of_short_ones(spark):
     assert {i: row.text for i, row in kept.items()} == {0: texts[0], 1: "second\nno", 3: "no\n\nyes", 4: None}
 
 
+def test_pipeline_stages_tell_rows_without_or_with_equal_ids_apart(spark, sf_tiny):
+    made = [(None, "one made up text", 1), (None, "another made up text", 2), (7, "a third made up text", 3),
+            (7, "and a fourth, also made up", 4), (8, "a third made up text", 5)]
+    frame = spark.createDataFrame(made, "doc_id long, text string, n_chars long")
+    for stage in (drop_repeated_lines, drop_near_duplicates):
+        left = stage(spark, frame, sf_tiny).select("doc_id", "text").collect()
+        want = made if stage is drop_repeated_lines else made[:4]
+        assert Counter(map(tuple, left)) == Counter(row[:2] for row in want)
+    item = read_table(spark, sf_tiny, "benchmark").first()["text"]
+    mixed = spark.createDataFrame([(7, item), (7, "clean"), (None, item), (None, "clean")], "doc_id long, text string")
+    assert [row.text for row in drop_contaminated(spark, mixed, sf_tiny).collect()] == ["clean", "clean"]
+    docs = read_table(spark, sf_tiny, "documents")
+    kept = drop_low_quality(spark, docs, sf_tiny).count()
+    assert kept and drop_low_quality(spark, docs.selectExpr("cast(null as long) as doc_id", "text"), sf_tiny).count() == kept
+
+
 def test_repeated_runs(docs, empty):
     texts = [(t or "").split() for t in made_texts()]
     seen = Counter(tuple(t[i:i + 35]) for t in texts for i in range(len(t) - 34))
