@@ -12,7 +12,9 @@ from churnwise.llm.html_text import extract_main_text
 from churnwise.llm.language import fit_languages, identify_languages
 from churnwise.llm.line_dedup import remove_repeated_lines
 from churnwise.llm.near_dedup import find_near_duplicates
+from churnwise.llm.packing import pack_documents
 from churnwise.llm.quality import QualityNetwork, fit_quality, score_quality
+from churnwise.llm.source_divergence import compare_sources
 from churnwise.llm.substring_dedup import remove_repeated_runs
 from churnwise.sources.tables import read_table
 
@@ -77,3 +79,14 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document."""
     scored = score_quality(read_table(spark, base_dir, "documents"), trained_quality_network(spark, base_dir))
     return scored.select("doc_id", (id_fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    return pack_documents(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "cost")
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each apart."""
+    return compare_sources(read_table(spark, base_dir, "documents"))
