@@ -10,6 +10,7 @@ are powers of two, so nothing is padded.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -19,17 +20,19 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from churnwise.llm.words import slices
+from churnwise.llm.bpe import RARE, byte_letters
 
 BYTE_FILE = "byte_bpe_50k.json"
 SEQUENCE = 2048
 END_ID = 1
 HIDDEN_SIZE = 768
 BLOCK_TOKENS = 1 << 20
-ENCODED_BYTES = 1 << 20
-# A single space between two letters always starts a new word of the tokenizer.
+PART_LENGTH = 1 << 20
+# How the tokenizer splits words; a single space between two letters always starts one.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_BORDER = regex.compile(r"(?<=[A-Za-z])(?= [A-Za-z])")
 
 SCHEMA = pa.schema({
@@ -77,23 +80,39 @@ def balance(lengths: np.ndarray, capacity: int = SEQUENCE, hidden_size: int = HI
     return pieces
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
-    """Token ids of each text with ``end_id`` behind them; long texts are encoded in parts."""
-    for a, b in slices(texts, ENCODED_BYTES):
-        parts, owner = [], []
-        for i, text in enumerate(texts.slice(a, b - a).to_pylist()):
-            at = 0
-            while at < len(text):
-                border = WORD_BORDER.search(text, at + ENCODED_BYTES) if len(text) > at + ENCODED_BYTES else None
-                to = border.start() if border else len(text)
-                parts.append(text[at:to])
-                owner.append(i)
-                at = to
-        ids = [[] for _ in range(b - a)]
-        for i, found in zip(owner, tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            ids[i].append(np.array(found.ids, dtype="<u4"))
-        for found in ids:
-            yield np.concatenate([*found, np.array([end_id], dtype="<u4")])
+class ByteEncoder:
+    """Token ids of a saved byte-level tokenizer whose ids follow the order of its merges."""
+
+    def __init__(self, saved: str) -> None:
+        """``saved``: the JSON text of the tokenizer file."""
+        spec = json.loads(saved)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        byte_of = {letter: b for b, letter in enumerate(byte_letters())}
+        ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        self.fast = Encoding("saved", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        self.library = Tokenizer.from_str(saved)
+        self.library.no_truncation()
+        self.library.no_padding()
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids as unsigned 32-bit numbers.
+
+        The libraries' Unicode tables may differ in which rare characters are
+        letters, so texts that have any are left to the tokenizer's own library.
+        """
+        if RARE.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4")
+
+    def encode_long(self, text: str, end_id: int) -> np.ndarray:
+        """Ids of a text of any length, encoded in parts, with ``end_id`` behind them."""
+        found, at = [], 0
+        while at < len(text):
+            border = WORD_BORDER.search(text, at + PART_LENGTH) if len(text) > at + PART_LENGTH else None
+            to = border.start() if border else len(text)
+            found.append(self.encode(text[at:to]))
+            at = to
+        return np.concatenate([*found, np.array([end_id], dtype="<u4")])
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -114,9 +133,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(saved.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = ByteEncoder(saved.value)
         next_sequence = TaskContext.get().partitionId() << 33
         names, block, size = [], [], 0
 
@@ -133,7 +150,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
                 [ids, *(pa.array(c, f.type) for c, f in zip(columns, SCHEMA))], names=["doc_id", *SCHEMA.names])
 
         for batch in batches:
-            for i, ids in enumerate(encode_texts(tokenizer, batch.column("text"), end_id)):
+            for i, text in enumerate(batch.column("text")):
+                ids = encoder.encode_long(text.as_py(), end_id)
                 names.append(batch.column("doc_id").slice(i, 1))
                 block.append(ids)
                 size += len(ids)

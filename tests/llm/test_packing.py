@@ -1,6 +1,7 @@
 """Packed pieces put together again give each document's token ids."""
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -40,7 +41,7 @@ def test_cost_is_balanced():
 
 
 def test_pieces_give_back_every_document(spark, tokenizer, monkeypatch):
-    monkeypatch.setattr(packing, "ENCODED_BYTES", 10_000)
+    monkeypatch.setattr(packing, "PART_LENGTH", 10_000)
     monkeypatch.setattr(packing, "BLOCK_TOKENS", 20_000)
     docs = spark.createDataFrame([(i, t, "extra") for i, t in enumerate(TEXTS)], "doc_id long, text string, length string")
     rows = pack_documents(docs).collect()
@@ -64,6 +65,16 @@ def test_pieces_give_back_every_document(spark, tokenizer, monkeypatch):
         assert at == 2048 or at & (at - 1) == 0
 
 
+def test_ids_are_those_of_the_tokenizer(tokenizer):
+    rng = random.Random(8)
+    letters = [chr(c) for c in range(0x500)] + list("\u2019\u20ac\u4e2d\U0001f642\u2028") + ["<|endoftext|>"]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.BYTE_FILE), encoding="utf-8") as file:
+        encoder = packing.ByteEncoder(file.read())
+    for _ in range(3000):
+        text = "".join(rng.choice(letters if rng.random() < 0.2 else "aeinrst'  \n1") for _ in range(rng.randrange(60)))
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table_and_missing_ids(spark):
     docs = spark.createDataFrame([(None, "a"), (None, "a")], "doc_id long, text string")
     assert [r.doc_id for r in pack_documents(docs).collect()] == [None, None]
