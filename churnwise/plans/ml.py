@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 import random
-import time
 from datetime import datetime, timezone
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -26,6 +25,7 @@ from churnwise.operators import metrics as M
 from churnwise.operators import explain as X
 from churnwise.operators import models as MD
 from churnwise.operators import sampling as S
+from churnwise.operators.boosting import Boosting, fit_boosted
 from churnwise.operators.cleaning import CLEAN_COLUMNS
 from churnwise.operators.features import FeatureEncoder, FeatureEncoderModel
 from churnwise.plans.cleaning import cleaned_accounts
@@ -72,8 +72,11 @@ _PREPARED: dict = {}
 _MODELS: dict = {}
 
 
-def _session_key(spark: SparkSession, base_dir: str):
-    return (spark.sparkContext.applicationId, base_dir)
+def _session_key(spark: SparkSession, base_dir: str) -> tuple:
+    """The session, the folder and the state of its raw export, so that a changed table is prepared anew."""
+    files = T.raw_accounts(spark, base_dir).agg(
+        F.count(F.lit(1)), F.min("_metadata.file_path"), F.max("_metadata.file_path"), F.max("_metadata.file_modification_time"))
+    return (spark.sparkContext.applicationId, base_dir, *files.first())
 
 
 def prepared(spark: SparkSession, base_dir: str) -> Prepared:
@@ -86,8 +89,9 @@ def prepared(spark: SparkSession, base_dir: str) -> Prepared:
 
 def saved_model(spark: SparkSession, base_dir: str):
     """The saved model: loaded from ``spark.churnwise.modelPath`` when set,
-    otherwise the comparison's first family (gradient boosting) fitted on the
-    prepared training rows and saved beside them."""
+    else the one that the last comparison or tuning over these tables saved in
+    this session.  Before either has run, the comparison's first family
+    (gradient boosting) is fitted and saved."""
     path = spark.conf.get(MODEL_PATH_CONF, None)
     prep = prepared(spark, base_dir)
     if path:
@@ -96,8 +100,8 @@ def saved_model(spark: SparkSession, base_dir: str):
     if key not in _MODELS:
         model = MD.fit_family(MD.comparison_families()[0], prep.train)
         MD.save_pipeline(prep.encoder, model, f"{prep.out_dir}/saved_model")
-        _MODELS[key] = MD.load_model(f"{prep.out_dir}/saved_model/model")
-    return prep.encoder, _MODELS[key], prep
+        _MODELS[key] = f"{prep.out_dir}/saved_model"
+    return prep.encoder, MD.load_model(f"{_MODELS[key]}/model"), prep
 
 
 def training_set_preparation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,14 +160,9 @@ def _fold_auc(family: MD.Family, folds: DataFrame, i: int) -> float:
     return M.roc_auc(_pairs(fitted.score(folds.filter(F.col("fold") == i)))).first()[0]
 
 
-def cv_auc(family: MD.Family, train: DataFrame, k: int = 5, seed: int = schema.DEFAULT_SEED,
-           parallelism: int = 1) -> float:
-    """Mean ROC AUC over k stratified folds of the training rows."""
-    folds = _fold_frame(train, k, seed).cache()
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        aucs = list(pool.map(lambda i: _fold_auc(family, folds, i), range(k)))
-    folds.unpersist()
-    return sum(aucs) / len(aucs)
+def winner_of(rows: list[tuple]) -> int:
+    """Position of the best unrounded ROC AUC (the sixth value), the first on a tie."""
+    return max(range(len(rows)), key=lambda i: (rows[i][5] if rows[i][5] is not None else -1, -i))
 
 
 def run_model_comparison(spark: SparkSession, prep: Prepared, out_dir: str, families=None,
@@ -172,36 +171,38 @@ def run_model_comparison(spark: SparkSession, prep: Prepared, out_dir: str, fami
     on the training rows, write the leaderboard, the winner's name and the
     winning model with its transformer.
 
-    The 9 holdout fits and 45 fold fits are independent, so they run as one
-    pool of concurrent Spark jobs, longest families first; all families share
-    one cached fold assignment."""
+    All fits are independent.  Those of the boosted families are the tasks of
+    one Spark job; the others run beside it as a pool of concurrent jobs."""
     families = families or MD.comparison_families()
-    n = prep.train.count()
-    parts = training_partitions(n)
+    parts = training_partitions(prep.train.count())
     train = prep.train.repartition(parts).cache()
     test = prep.test.cache()
     fold_frame = _fold_frame(train, folds, schema.DEFAULT_SEED).repartition(parts).cache()
     fold_frame.count()
-    tasks = [(fi, None) for fi in range(len(families))] + \
-            [(fi, k) for fi in range(len(families)) for k in range(folds)]
-    cost = {"gbt": 3, "adaboost": 2, "svm": 2, "rbf_svm": 2, "forest": 1}
-    tasks.sort(key=lambda t: -cost.get(families[t[0]].kind, 0) * (families[t[0]].params.get("maxIter", 100)))
+    boosted = [i for i, family in enumerate(families) if family.kind == "boosted"]
+    tasks = [(i, k) for i in range(len(families)) if i not in boosted for k in (None, *range(folds))]
 
     def run(task):
-        fi, k = task
-        if k is None:
-            return MD.fit_family(families[fi], train)
-        return _fold_auc(families[fi], fold_frame, k)
+        i, k = task
+        return MD.fit_family(families[i], train) if k is None else _fold_auc(families[i], fold_frame, k)
+
+    def run_boosted():
+        fits = [(i, k) for i in boosted for k in (None, *range(folds))]
+        settings = [(Boosting(**families[i].params), k, families[i].weighted) for i, k in fits]
+        found = fit_boosted(fold_frame, settings, f"{out_dir}/shards") if fits else []
+        return {(i, k): MD.BoostedModel(families[i].name, fit.trees) if k is None else fit.auc
+                for (i, k), fit in zip(fits, found)}
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = dict(zip(tasks, pool.map(run, tasks)))
+        first = pool.submit(run_boosted)
+        results = dict(zip(tasks, pool.map(run, tasks))) | first.result()
     models = [results[(fi, None)] for fi in range(len(families))]
     cv_values = [sum(results[(fi, k)] for k in range(folds)) / folds for fi in range(len(families))]
     rows = []
     for fam, model, cv in zip(families, models, cv_values):
         m = holdout_scores(model, test)
         rows.append((fam.name, m["accuracy"], m["precision"], m["recall"], m["f1"], m["roc_auc"], cv))
-    best = max(range(len(rows)), key=lambda i: (rows[i][5] if rows[i][5] is not None else -1, -i))
+    best = winner_of(rows)
     board = spark.createDataFrame(
         [(r[0], *[round(v, 4) if v is not None else None for v in r[1:]], i == best) for i, r in enumerate(rows)],
         "model string, accuracy double, precision double, recall double, f1 double, roc_auc double, "
@@ -215,8 +216,10 @@ def run_model_comparison(spark: SparkSession, prep: Prepared, out_dir: str, fami
 
 def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leaderboard of the nine classifier families on the holdout split."""
-    prep = prepared(spark, base_dir)
-    return run_model_comparison(spark, prep, job_output_dir(spark, "model_comparison"))
+    out = job_output_dir(spark, "model_comparison")
+    board = run_model_comparison(spark, prepared(spark, base_dir), out)
+    _MODELS[_session_key(spark, base_dir)] = f"{out}/best_model"
+    return board
 
 
 def run_holdout_evaluation(spark: SparkSession, model, test: DataFrame, out_dir: str) -> DataFrame:
@@ -257,7 +260,7 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_kind_is_tree(model) -> bool:
-    return getattr(model, "kind", "") in ("gbt", "forest", "tree")
+    return getattr(model, "kind", "") in ("boosted", "gbt", "forest", "tree")
 
 
 def run_revenue_risk_reporting(spark: SparkSession, encoder: FeatureEncoderModel, model, cleaned: DataFrame,
@@ -315,9 +318,8 @@ def revenue_risk_reporting(spark: SparkSession, base_dir: str) -> DataFrame:
                                       job_output_dir(spark, "revenue_risk_reporting"))
 
 
-STANDALONE = MD.Family("standalone_boosting", "gbt", dict(maxIter=600, stepSize=0.045, maxDepth=7,
-                                                          subsamplingRate=0.85, featureSubsetStrategy="0.75",
-                                                          seed=42), weighted=True)
+STANDALONE = MD.Family("standalone_boosting", "boosted", dict(rounds=600, rate=0.045, depth=7, rows=0.85, columns=0.75,
+                                                              seed=42), weighted=True)
 
 
 def run_standalone_training(spark: SparkSession, cleaned: DataFrame, out_dir: str, top_n: int = 10,
@@ -346,8 +348,8 @@ def _utc(t: float):
 
 
 def trial_record(number: int, value, start: float, end: float, params: dict, state: str) -> tuple:
-    return (number, value, _utc(start), _utc(end), params["maxIter"], params["stepSize"], params["maxDepth"],
-            params["minInstancesPerNode"], params["subsamplingRate"], state)
+    return (number, value, _utc(start), _utc(end), params["rounds"], params["rate"], params["depth"],
+            params["min_rows"], params["rows"], state)
 
 
 def draw_settings(n_trials: int, seed: int = schema.DEFAULT_SEED) -> list[dict]:
@@ -357,30 +359,27 @@ def draw_settings(n_trials: int, seed: int = schema.DEFAULT_SEED) -> list[dict]:
     for _ in range(n_trials):
         lo, hi = 0.01, 0.3
         rate = math.exp(rng.uniform(math.log(lo), math.log(hi)))
-        out.append(dict(maxIter=rng.randint(100, 500), stepSize=rate, maxDepth=rng.randint(2, 5),
-                        minInstancesPerNode=rng.randint(1, 10), subsamplingRate=rng.uniform(0.6, 1.0)))
+        out.append(dict(rounds=rng.randint(100, 500), rate=rate, depth=rng.randint(2, 5), min_rows=rng.randint(1, 10),
+                        rows=rng.uniform(0.6, 1.0)))
     return out
 
 
 def run_hyperparameter_tuning(spark: SparkSession, prep: Prepared, out_dir: str, n_trials: int = 100,
-                              folds: int = 5, parallelism: int = 8) -> DataFrame:
+                              folds: int = 5) -> DataFrame:
     """Random search over gradient boosting scored by k-fold AUC on the
-    training rows; the best setting (lowest trial number on a tie) is refitted
-    on all training rows and saved; the trial history is written."""
+    training rows, all fits being tasks of one Spark job; the best setting
+    (lowest trial number on a tie) is refitted on all training rows and saved;
+    the trial history is written.  A trial without an AUC has failed."""
     settings = draw_settings(n_trials)
-    train = prep.train.cache()
-
-    def trial(i):
-        start = time.time()
-        try:
-            fam = MD.Family("gradient_boosting", "gbt", dict(settings[i], seed=schema.DEFAULT_SEED))
-            value, state = cv_auc(fam, train, folds), "COMPLETE"
-        except Exception:
-            value, state = None, "FAIL"
-        return trial_record(i, value, start, time.time(), settings[i], state)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        records = list(pool.map(trial, range(n_trials)))
+    found = fit_boosted(_fold_frame(prep.train, folds, schema.DEFAULT_SEED),
+                        [(Boosting(**setting), k, False) for setting in settings for k in range(folds)], f"{out_dir}/shards")
+    records = []
+    for i, setting in enumerate(settings):
+        fits = found[i * folds:(i + 1) * folds]
+        aucs = [fit.auc for fit in fits]
+        value = None if None in aucs else float(sum(aucs) / folds)
+        records.append(trial_record(i, value, min(f.started for f in fits), max(f.ended for f in fits), setting,
+                                    "FAIL" if value is None else "COMPLETE"))
     hist = spark.createDataFrame(
         records, "number int, value double, datetime_start timestamp, datetime_complete timestamp, "
                  "params_n_estimators int, params_learning_rate double, params_max_depth int, "
@@ -390,29 +389,38 @@ def run_hyperparameter_tuning(spark: SparkSession, prep: Prepared, out_dir: str,
     best = min(done, key=lambda r: (-r[1], r[0]))
     params = settings[best[0]]
     write_json_record(spark, {"best_params": params, "best_value": best[1]}, f"{out_dir}/best_params")
-    model = MD.fit_family(MD.Family("gradient_boosting", "gbt", dict(params, seed=schema.DEFAULT_SEED)), train)
+    model = MD.fit_family(MD.Family("gradient_boosting", "boosted", params), prep.train)
     MD.save_pipeline(prep.encoder, model, f"{out_dir}/best_model")
     return spark.read.parquet(f"{out_dir}/trials").orderBy("number")
 
 
 def hyperparameter_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trial history of the random search over gradient-boosting settings."""
-    return run_hyperparameter_tuning(spark, prepared(spark, base_dir), job_output_dir(spark, "hyperparameter_tuning"))
+    out = job_output_dir(spark, "hyperparameter_tuning")
+    trials = run_hyperparameter_tuning(spark, prepared(spark, base_dir), out)
+    _MODELS[_session_key(spark, base_dir)] = f"{out}/best_model"
+    return trials
 
 
 def run_score_attribution(spark: SparkSession, model, prep: Prepared, out_dir: str,
                           background_size: int = 200, seed: int = schema.DEFAULT_SEED) -> DataFrame:
-    """Shapley attributions of the saved boosted-tree model for every encoded
-    row against a seeded background sample; writes per-row attributions, the
-    importance table and the additivity check."""
-    if getattr(model, "kind", "") != "gbt":
-        raise ValueError("tree attributions need a boosted-tree model")
-    model_dir = f"{out_dir}/explained_model"
-    model.model.write().overwrite().save(model_dir)
-    ensemble = X.load_gbt_ensemble(spark, model_dir, model.model.treeWeights, len(prep.names))
+    """Shapley attributions of the saved model (boosted trees or linear) for
+    every encoded row against a seeded background sample; writes per-row
+    attributions, the importance table and the additivity check."""
     rows = prep.train.unionByName(prep.test).select("customer_id", "features")
     background = S.seeded_sample(rows, background_size, seed, key=None)
-    explained = X.explain_rows(rows, background, ensemble)
+    kind = getattr(model, "kind", "")
+    if linear := model.linear_form():
+        explained = X.explain_linear_rows(rows, background, *linear)
+    elif kind == "boosted":
+        explained = X.explain_rows(rows, background, X.boosted_ensemble(model.shards, len(prep.names)))
+    elif kind == "gbt":
+        model_dir = f"{out_dir}/explained_model"
+        model.model.write().overwrite().save(model_dir)
+        ensemble = X.load_gbt_ensemble(spark, model_dir, model.model.treeWeights, len(prep.names))
+        explained = X.explain_rows(rows, background, ensemble)
+    else:
+        raise ValueError(f"no attributions for a model of the kind {kind or model.name}")
     explained.write.mode("overwrite").parquet(f"{out_dir}/attributions")
     explained = spark.read.parquet(f"{out_dir}/attributions")
     gap = F.abs(F.col("base_value") + F.aggregate("attributions", F.lit(0.0), lambda a, x: a + x) - F.col("output"))
