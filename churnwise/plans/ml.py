@@ -25,7 +25,7 @@ from churnwise.operators import metrics as M
 from churnwise.operators import explain as X
 from churnwise.operators import models as MD
 from churnwise.operators import sampling as S
-from churnwise.operators.boosting import Boosting, fit_boosted
+from churnwise.operators.boosting import Boosting, fit_trees
 from churnwise.operators.cleaning import CLEAN_COLUMNS
 from churnwise.operators.features import FeatureEncoder, FeatureEncoderModel
 from churnwise.plans.cleaning import cleaned_accounts
@@ -171,7 +171,7 @@ def run_model_comparison(spark: SparkSession, prep: Prepared, out_dir: str, fami
     on the training rows, write the leaderboard, the winner's name and the
     winning model with its transformer.
 
-    All fits are independent.  Those of the boosted families are the tasks of
+    All fits are independent.  Those of the tree families are the tasks of
     one Spark job; the others run beside it as a pool of concurrent jobs."""
     families = families or MD.comparison_families()
     parts = training_partitions(prep.train.count())
@@ -179,22 +179,22 @@ def run_model_comparison(spark: SparkSession, prep: Prepared, out_dir: str, fami
     test = prep.test.cache()
     fold_frame = _fold_frame(train, folds, schema.DEFAULT_SEED).repartition(parts).cache()
     fold_frame.count()
-    boosted = [i for i, family in enumerate(families) if family.kind == "boosted"]
-    tasks = [(i, k) for i in range(len(families)) if i not in boosted for k in (None, *range(folds))]
+    trees = [i for i, family in enumerate(families) if family.kind in MD.TREE_KINDS]
+    tasks = [(i, k) for i in range(len(families)) if i not in trees for k in (None, *range(folds))]
 
     def run(task):
         i, k = task
         return MD.fit_family(families[i], train) if k is None else _fold_auc(families[i], fold_frame, k)
 
-    def run_boosted():
-        fits = [(i, k) for i in boosted for k in (None, *range(folds))]
-        settings = [(Boosting(**families[i].params), k, families[i].weighted) for i, k in fits]
-        found = fit_boosted(fold_frame, settings, f"{out_dir}/shards") if fits else []
-        return {(i, k): MD.BoostedModel(families[i].name, fit.trees) if k is None else fit.auc
+    def run_trees():
+        fits = [(i, k) for i in trees for k in (None, *range(folds))]
+        settings = [(MD.tree_settings(families[i]), k, families[i].weighted) for i, k in fits]
+        found = fit_trees(fold_frame, settings, f"{out_dir}/shards") if fits else []
+        return {(i, k): MD.TreeModel(families[i].name, fit.trees) if k is None else fit.auc
                 for (i, k), fit in zip(fits, found)}
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        first = pool.submit(run_boosted)
+        first = pool.submit(run_trees)
         results = dict(zip(tasks, pool.map(run, tasks))) | first.result()
     models = [results[(fi, None)] for fi in range(len(families))]
     cv_values = [sum(results[(fi, k)] for k in range(folds)) / folds for fi in range(len(families))]
@@ -260,7 +260,7 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_kind_is_tree(model) -> bool:
-    return getattr(model, "kind", "") in ("boosted", "gbt", "forest", "tree")
+    return getattr(model, "kind", "") in (*MD.TREE_KINDS, "gbt", "forest", "tree")
 
 
 def run_revenue_risk_reporting(spark: SparkSession, encoder: FeatureEncoderModel, model, cleaned: DataFrame,
@@ -371,7 +371,7 @@ def run_hyperparameter_tuning(spark: SparkSession, prep: Prepared, out_dir: str,
     (lowest trial number on a tie) is refitted on all training rows and saved;
     the trial history is written.  A trial without an AUC has failed."""
     settings = draw_settings(n_trials)
-    found = fit_boosted(_fold_frame(prep.train, folds, schema.DEFAULT_SEED),
+    found = fit_trees(_fold_frame(prep.train, folds, schema.DEFAULT_SEED),
                         [(Boosting(**setting), k, False) for setting in settings for k in range(folds)], f"{out_dir}/shards")
     records = []
     for i, setting in enumerate(settings):
