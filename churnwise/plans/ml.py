@@ -404,7 +404,7 @@ def hyperparameter_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_score_attribution(spark: SparkSession, model, prep: Prepared, out_dir: str,
                           background_size: int = 200, seed: int = schema.DEFAULT_SEED) -> DataFrame:
-    """Shapley attributions of the saved model (boosted trees or linear) for
+    """Shapley attributions of the saved model (estimated for a forest) for
     every encoded row against a seeded background sample; writes per-row
     attributions, the importance table and the additivity check."""
     rows = prep.train.unionByName(prep.test).select("customer_id", "features")
@@ -414,6 +414,8 @@ def run_score_attribution(spark: SparkSession, model, prep: Prepared, out_dir: s
         explained = X.explain_linear_rows(rows, background, *linear)
     elif kind == "boosted":
         explained = X.explain_rows(rows, background, X.boosted_ensemble(model.shards, len(prep.names)))
+    elif kind == "grown":
+        explained = X.explain_sampled_rows(rows, background, model.output)
     elif kind == "gbt":
         model_dir = f"{out_dir}/explained_model"
         model.model.write().overwrite().save(model_dir)
