@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.words import SLICE_BYTES, WordRule, hash_words, slices
+from churnwise.llm.words import SLICE_BYTES, WordRule, hash_words, in_share, slices
 
 UNKNOWN = "und"
 SAMPLE_DOCS = 20_000
@@ -69,7 +69,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
     share = min(1.0, sample_docs / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = rows.where(in_share("text", share))
     found = count_trigrams(chosen, "lang").toPandas()
     names = sorted(found["label"].unique())
     counts = np.zeros((1 << TABLE_BITS, len(names)))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.words import PLAIN, SLICE_BYTES, hash_words, mix, slices
+from churnwise.llm.words import PLAIN, SLICE_BYTES, hash_words, in_share, mix, slices
 
 DIMENSIONS = 256
 NONZERO = 4
@@ -132,7 +132,7 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
         F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
     share = min(1.0, sample_rows / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = rows.where(in_share("text", share))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

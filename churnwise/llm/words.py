@@ -14,12 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
+def in_share(column: str, share: float) -> Column:
+    """Whether the 64-bit hash of ``column`` puts a row into a share (0 to 1) of all rows, however small."""
+    return F.xxhash64(column) <= F.lit(min(int(share * 2**64) - 2**63, 2**63 - 1))
+
+
 @dataclass(frozen=True)
 class WordRule:
     """Which bytes belong to words, and what each byte counts as in a hash."""
