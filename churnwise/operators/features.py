@@ -78,15 +78,12 @@ class _EncoderParams(Params):
                       typeConverter=TypeConverters.toString)
     vectorCol = Param(Params._dummy(), "vectorCol", "optional ML vector output column",
                       typeConverter=TypeConverters.toString)
-    dropFirstCols = Param(Params._dummy(), "dropFirstCols",
-                          "categorical columns whose first sorted category gets no indicator",
-                          typeConverter=TypeConverters.toListString)
 
     def __init__(self):
         super().__init__()
         self._setDefault(numericCols=list(schema.NUMERIC_FEATURES),
                          categoricalCols=list(schema.CATEGORICAL_FEATURES),
-                         outputCol="features", vectorCol="", dropFirstCols=[])
+                         outputCol="features", vectorCol="")
 
 
 class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -96,8 +93,7 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
     Numerics come first, then each column's indicators."""
 
     @keyword_only
-    def __init__(self, *, numericCols=None, categoricalCols=None, outputCol=None, vectorCol=None,
-                 dropFirstCols=None):
+    def __init__(self, *, numericCols=None, categoricalCols=None, outputCol=None, vectorCol=None):
         super().__init__()
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
@@ -119,8 +115,6 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
             values = list(first[f"voc_{j}"] or [])
             if len(values) > MAX_VOCABULARY:
                 raise ValueError(f"{c}: {len(values)} categories is too many to one-hot encode")
-            if c in self.getOrDefault("dropFirstCols"):
-                values = values[1:]
             vocab.append(values)
         state = {
             "numeric": [{"column": c, "median": medians[i], "mean": second[f"mean_{i}"],
@@ -139,8 +133,7 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
     state = Param(Params._dummy(), "state", "fitted state as JSON", typeConverter=TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, state=None, outputCol=None, vectorCol=None, numericCols=None, categoricalCols=None,
-                 dropFirstCols=None):
+    def __init__(self, *, state=None, outputCol=None, vectorCol=None, numericCols=None, categoricalCols=None):
         super().__init__()
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
@@ -182,14 +175,33 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
         return out
 
 
-# Columns encoded without their first category by the reduced one-hot encoding.
-DROP_FIRST_COLUMNS = ["gender", "internet_service", "contract", "payment_method"]
+# Columns encoded without their first category by the reduced one-hot encoding,
+# with the value that stands for NULL (None: NULL is a category, the last one).
+DROP_FIRST_COLUMNS = {"gender": None, "internet_service": "No", "contract": None, "payment_method": None}
 
 
-def one_hot_drop_first(train: DataFrame, columns=None) -> "FeatureEncoderModel":
-    """An encoder whose listed columns lose their first sorted category (the
-    reference level), a full-rank encoding for linear models."""
-    return FeatureEncoder(outputCol="features", dropFirstCols=list(columns or DROP_FIRST_COLUMNS)).fit(train)
+def one_hot_drop_first(accounts: DataFrame, columns: dict | None = None) -> tuple[DataFrame, list[str]]:
+    """Indicators of each column's categories except the first (the reference
+    level), a full-rank encoding for linear models, and the indicators' names.
+
+    Categories are the distinct trimmed values of the whole table in code point
+    order; case matters and blank text is a value.
+    """
+    columns = dict(DROP_FIRST_COLUMNS if columns is None else columns)
+    texts = {c: categorical_text(c) if fill is None else F.coalesce(categorical_text(c), F.lit(fill))
+             for c, fill in columns.items()}
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), t.alias("value")) for c, t in texts.items()]))
+    found = accounts.select(pairs.alias("p")).select("p.*").distinct().limit(MAX_VOCABULARY + 1).collect()
+    if len(found) > MAX_VOCABULARY:
+        raise ValueError(f"over {MAX_VOCABULARY} categories are too many to one-hot encode")
+    names, indicators = [], []
+    for c, text in texts.items():
+        values = sorted((r["value"] for r in found if r["column"] == c), key=lambda v: (v is None, v or ""))
+        for v in values[1:]:
+            names.append(f"{c}_{'NULL' if v is None else v}")
+            indicators.append(F.when(text.eqNullSafe(F.lit(v)), F.lit(1.0)).otherwise(F.lit(0.0)))
+    features = F.array(*indicators).cast("array<double>")
+    return accounts.select("customer_id", features.alias("features")), names
 
 
 def fit_minmax(df: DataFrame, col: str, size: int) -> tuple[list, list]:
@@ -200,12 +212,13 @@ def fit_minmax(df: DataFrame, col: str, size: int) -> tuple[list, list]:
 
 
 def minmax_scale(df: DataFrame, col: str, lows: list, highs: list, out_col: str | None = None) -> DataFrame:
-    """(x - min) / (max - min) per slot; a constant slot maps to 0."""
+    """(x - min) / (max - min) per slot; a range of 0 counts as 1. Values outside
+    the fitted range are not clipped."""
     parts = []
     for i, (lo, hi) in enumerate(zip(lows, highs)):
         x = F.col(col)[i]
-        if lo is None or hi is None or hi == lo:
+        if lo is None:
             parts.append(F.lit(0.0))
         else:
-            parts.append((x - F.lit(lo)) / F.lit(hi - lo))
+            parts.append((x - F.lit(lo)) / F.lit((hi - lo) or 1.0))
     return df.withColumn(out_col or col, F.array(*parts))

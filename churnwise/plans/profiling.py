@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from churnwise.operators import audit as A
 from churnwise.operators import features as FE
 from churnwise.operators import profiling as P
+from churnwise.session import job_output_dir
 from churnwise.sources import tables as T
+from churnwise.sources.files import write_json_record
 
 
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,3 +89,11 @@ def negative_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Negative values per numeric account column (reported, not removed)."""
     return P.negative_audit(T.accounts(spark, base_dir),
                             ["senior_citizen", "tenure", "monthly_charges", "total_charges"])
+
+
+def one_hot_drop_first(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full-rank indicators of gender, internet service, contract and payment
+    method; their ordered names are written as a record."""
+    encoded, names = FE.one_hot_drop_first(T.accounts(spark, base_dir))
+    write_json_record(spark, {"feature_names": names}, f"{job_output_dir(spark, 'one_hot_drop_first')}/feature_names")
+    return encoded
