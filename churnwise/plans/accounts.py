@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import accounts as AC
+from churnwise.operators import refresh as RF
+from churnwise.plans.cleaning import cleaned_accounts
 from churnwise.session import checkpoint_root, job_output_dir
 from churnwise.sources import tables as T
 from churnwise.sources.files import write_json_record
@@ -49,6 +51,26 @@ def account_registration(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_registration(spark, T.accounts(spark, base_dir), T.signups(spark, base_dir), out)
 
 
+def account_export_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts missing on either side, contradicting themselves or changed, and in which columns."""
+    return RF.reconcile_export(T.raw_accounts(spark, base_dir), T.accounts(spark, base_dir))
+
+
+def run_refresh(spark: SparkSession, accounts: DataFrame, cleaned: DataFrame, out_dir: str) -> DataFrame:
+    """Write the refreshed account table and the rows set aside, with the
+    reason, under ``out_dir``; return the written table."""
+    result = RF.refresh_accounts(accounts, cleaned)
+    result.set_aside.write.mode("overwrite").parquet(f"{out_dir}/set_aside")
+    result.table.write.mode("overwrite").parquet(f"{out_dir}/account_db")
+    return spark.read.parquet(f"{out_dir}/account_db")
+
+
+def account_table_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the cleaned raw export into the account table."""
+    out = job_output_dir(spark, "account_table_refresh")
+    return run_refresh(spark, T.accounts(spark, base_dir), cleaned_accounts(spark, base_dir), out)
+
+
 def approx_high_value_customers(spark: SparkSession, base_dir: str, quantile: float = 0.8) -> DataFrame:
     """Accounts at or above an approximate charge quantile (rank error at most
     n / 10,000), for tables too large for an exact percentile."""
