@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.functions.scorer import LinearScorer
 from churnwise.operators import campaigns as C
+from churnwise.operators import hotspots as HS
 from churnwise.operators import revenue as V
 from churnwise.operators import risk_history as H
 from churnwise.operators import survival as SV
@@ -64,3 +65,8 @@ def probability_recalibration(spark: SparkSession, base_dir: str) -> DataFrame:
     priced = V.priced_accounts(T.accounts(spark, base_dir), latest_predictions(T.score_log(spark, base_dir)))
     out = job_output_dir(spark, "probability_recalibration")
     return C.recalibrated(priced, _written(spark, C.fit_recalibration(priced), f"{out}/correction"))
+
+
+def churn_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Combinations of up to three account attributes where churn concentrates."""
+    return HS.churn_hotspots(T.accounts(spark, base_dir))
