@@ -4,10 +4,13 @@ probabilities. Jobs that others build on also write their result."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.functions.scorer import LinearScorer
 from churnwise.operators import campaigns as C
+from churnwise.operators import hazards as HZ
 from churnwise.operators import hotspots as HS
 from churnwise.operators import revenue as V
 from churnwise.operators import risk_history as H
@@ -70,3 +73,13 @@ def probability_recalibration(spark: SparkSession, base_dir: str) -> DataFrame:
 def churn_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Combinations of up to three account attributes where churn concentrates."""
     return HS.churn_hotspots(T.accounts(spark, base_dir))
+
+
+def churn_hazard_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each account attribute speeds up (above 1) or delays churn."""
+    encoded, names = HZ.encode_for_hazards(T.accounts(spark, base_dir))
+    stored = _written(spark, encoded, scratch_dir(spark, "churn_hazards"))
+    if stored.isEmpty():
+        return spark.createDataFrame([], "feature string, hazard_ratio double")
+    found = HZ.hazard_coefficients(stored, len(names))
+    return spark.createDataFrame([(n, math.exp(b)) for n, b in zip(names, found)], "feature string, hazard_ratio double")

@@ -5,11 +5,9 @@ redelivered copies, parses each JSON body, applies the request defaults to
 absent fields, scores with the linear scorer and appends one result per
 request to a file sink.  Unparseable bodies go to a quarantine sink instead.
 
-Redelivered copies are identical rows, so deduplicating on (request_id,
-received_at) under a watermark on the server receive time removes them while
-letting Spark drop the dedup state once the watermark passes; late client
-event times (``sent_at``) play no part, so late requests are scored like any
-other.  Both sinks are file sinks with their own checkpoints, which makes a
+Redelivered copies are identical rows, so one row per request_id is kept.
+There is no watermark: late requests are scored like any other, and the state
+holds every request id.  Both sinks are file sinks with their own checkpoints, which makes a
 stopped and restarted run write exactly what one uninterrupted run writes.
 """
 
