@@ -6,11 +6,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise import schema
+from churnwise.functions.scorer import LinearScorer
 from churnwise.operators import campaigns as C
 from churnwise.operators import features as FE
-from churnwise.operators.risk_history import risk_escalations
+from churnwise.operators.hotspots import churn_hotspots
+from churnwise.operators.reports import latest_predictions
+from churnwise.operators.risk_history import revenue_risk_trend, risk_escalations
+from churnwise.operators.survival import remaining_value, tenure_survival
 from churnwise.plans import resampling, retention, scoring
-from churnwise.functions.scorer import LinearScorer
 from churnwise.sources import tables as T
 
 
@@ -135,3 +139,12 @@ def test_one_hot_names_leave_out_the_first_category(spark):
     assert names == ["gender_Male", "gender_NULL", "internet_service_No", "contract_b", "contract_NULL"]
     assert {r[0]: r[1] for r in rows.collect()} == {
         "1": [1, 0, 1, 1, 0], "2": [0, 0, 0, 0, 1], "3": [0, 1, 1, 0, 0]}
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    accounts = spark.createDataFrame([], schema.ACCOUNT_DDL)
+    log = spark.createDataFrame([], schema.PREDICTION_LOG_DDL)
+    assert churn_hotspots(accounts).isEmpty()
+    assert remaining_value(accounts, tenure_survival(accounts)).isEmpty()
+    assert revenue_risk_trend(accounts, log).isEmpty()
+    assert C.churn_capture(spark, accounts, latest_predictions(log), str(tmp_path / "ranked")).isEmpty()
