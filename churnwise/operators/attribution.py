@@ -131,14 +131,19 @@ def top_attributions(contrib: DataFrame, n: int = 10, key: str = "customer_id")
 
 def attribution_waterfall(contrib: DataFrame, key: str = "customer_id") -> DataFrame:
     """Running total from the base value, adding contributions by magnitude."""
-    ordered = _by_magnitude(F.col("_contrib"))
-    steps = F.transform(ordered, lambda s, i: F.struct(
-        s["feature"].alias("feature"), s["attribution"].alias("attribution"),
-        (F.col("base_value") + F.aggregate(F.slice(ordered, 1, i + 1), F.lit(0.0),
-                                           lambda acc, x: acc + x["attribution"])).alias("cumulative")))
-    return (contrib.select(key, F.posexplode(steps).alias("_pos", "_s"))
+    # One pass over the ordered contributions: the sum so far and the sums up to each step.
+    start = F.struct(F.lit(0.0).alias("total"), F.array().cast(
+        "array<struct<feature:string,attribution:double,total:double>>").alias("steps"))
+
+    def add(acc: Column, s: Column) -> Column:
+        total = acc["total"] + s["attribution"]
+        step = F.struct(s["feature"].alias("feature"), s["attribution"].alias("attribution"), total.alias("total"))
+        return F.struct(total.alias("total"), F.concat(acc["steps"], F.array(step)).alias("steps"))
+
+    steps = F.aggregate(_by_magnitude(F.col("_contrib")), start, add, lambda acc: acc["steps"])
+    return (contrib.select(key, "base_value", F.posexplode(steps).alias("_pos", "_s"))
             .select(key, (F.col("_pos") + 1).cast("int").alias("step"), "_s.feature", "_s.attribution",
-                    "_s.cumulative"))
+                    (F.col("base_value") + F.col("_s.total")).alias("cumulative")))
 
 
 def attribution_dependence(contrib: DataFrame, feature: str | None, key: str = "customer_id") -> DataFrame:
