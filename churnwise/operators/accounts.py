@@ -74,35 +74,37 @@ def register_batches(accounts: DataFrame, signups: DataFrame, checkpoint, load_t
     """Decide every batch and return the per-batch outcome and the rows to append.
 
     ``checkpoint`` materialises a small DataFrame (one row per batch) between
-    rounds so lineage does not grow with the round count.
+    rounds so lineage does not grow with the round count.  Joins merge sorted
+    rows: keys and batches grow with the sign-ups, so none is sent whole to
+    every task.
     """
     load_time = load_time if load_time is not None else F.localtimestamp()
     key = "customer_id"
     existing = accounts.select(key).distinct().withColumn("_in_db", F.lit(True))
     per_batch_key = signups.groupBy("batch_id", key).agg(F.count(F.lit(1)).alias("_n_bk"))
-    rows = (signups.join(per_batch_key, ["batch_id", key], "left")
-            .join(existing, key, "left")
+    rows = (signups.join(per_batch_key.hint("merge"), ["batch_id", key], "left")
+            .join(existing.hint("merge"), key, "left")
             .withColumn("_static_bad", ~_valid_key() | F.coalesce(F.col("_in_db"), F.lit(False))
                         | (F.col("_n_bk") > 1)))
     batches = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"),
                                            F.count_if("_static_bad").alias("_static"))
     # Rows of statically clean batches: keys non-NULL, unique in batch, new.
     clean_batches = batches.filter(F.col("_static") == 0).select("batch_id")
-    cand = checkpoint(rows.join(clean_batches, "batch_id", "left_semi").select("batch_id", key))
+    cand = checkpoint(rows.join(clean_batches.hint("merge"), "batch_id", "left_semi").select("batch_id", key))
     state = checkpoint(clean_batches.withColumn("_status", F.lit(0)))
 
     rounds = 0
     while True:  # each round decides at least the first open batch
         rounds += 1
-        live = cand.join(state.filter(F.col("_status") >= 0), "batch_id")
+        live = cand.join(state.filter(F.col("_status") >= 0).hint("merge"), "batch_id")
         per_key = live.groupBy(key).agg(
             F.min("batch_id").alias("_first"),
             F.min(F.when(F.col("_status") == 1, F.col("batch_id"))).alias("_acc"))
-        verdict = (live.filter(F.col("_status") == 0).join(per_key, key)
+        verdict = (live.filter(F.col("_status") == 0).join(per_key.hint("merge"), key)
                    .groupBy("batch_id")
                    .agg(F.max(F.coalesce(F.col("_acc") < F.col("batch_id"), F.lit(False))).alias("_blocked"),
                         F.min(F.col("_first") == F.col("batch_id")).alias("_first_all")))
-        new_state = (state.join(verdict, "batch_id", "left")
+        new_state = (state.join(verdict.hint("merge"), "batch_id", "left")
                      .select("batch_id", F.when(F.col("_status") != 0, F.col("_status"))
                              .when(F.col("_blocked"), F.lit(-1))
                              .when(F.col("_first_all"), F.lit(1))
@@ -111,15 +113,15 @@ def register_batches(accounts: DataFrame, signups: DataFrame, checkpoint, load_t
         if state.filter(F.col("_status") == 0).limit(1).count() == 0:
             break
 
-    accepted = state.filter(F.col("_status") == 1).select("batch_id")
+    accepted = state.filter(F.col("_status") == 1).select("batch_id").hint("merge")
     first_accepted = (cand.join(accepted, "batch_id", "left_semi")
                       .groupBy(key).agg(F.min("batch_id").alias("_acc_first")))
-    scored_rows = (rows.join(first_accepted, key, "left")
+    scored_rows = (rows.join(first_accepted.hint("merge"), key, "left")
                    .withColumn("_bad", F.col("_static_bad")
                                | F.coalesce(F.col("_acc_first") < F.col("batch_id"), F.lit(False))))
     outcome = (scored_rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"),
                                                   F.count_if("_bad").alias("conflicts"))
-               .join(accepted.withColumn("accepted", F.lit(True)), "batch_id", "left")
+               .join(accepted.withColumn("accepted", F.lit(True)).hint("merge"), "batch_id", "left")
                .select("batch_id", "rows", "conflicts", F.coalesce("accepted", F.lit(False)).alias("accepted")))
     appended = _as_accounts(signups.join(accepted, "batch_id", "left_semi"), accounts, load_time)
     return RegistrationResult(outcome=outcome, appended=appended, rounds=rounds)
