@@ -4,8 +4,9 @@ Only conditions (attribute=value) that hold for the wanted share of accounts can
 be part of a large enough segment. With a share of 1% there are at most 100 of
 them per attribute and, as an account lies in 833 segments of up to three
 conditions, at most 83,300 segments, however many accounts there are. So each
-account is turned into the numbers of its conditions, and its segments into
-packed numbers that are counted before anything is shuffled.
+account is turned into the numbers of its conditions. Accounts that share them all
+are counted first and dealt out to all tasks; then their segments,
+as packed numbers, are added up before they are shuffled.
 """
 
 from __future__ import annotations
@@ -49,8 +50,12 @@ def churn_hotspots(accounts: DataFrame, percent: int = 1) -> DataFrame:
         return F.create_map(*known)[F.col(name)] if known else F.lit(None).cast("long")
 
     counts = [F.count(F.lit(1)).alias("accounts"), F.count_if("churned").alias("churned")]
-    segments = (labelled.select("churned", F.array_compact(F.array(*[number(c) for c in names])).alias("codes"))
-                .select("churned", F.explode(F.expr(_SEGMENTS)).alias("segment")).groupBy("segment").agg(*counts)
+    alike = (labelled.select("churned", F.array_compact(F.array(*[number(c) for c in names])).alias("codes"))
+             .groupBy("codes").agg(*counts)
+             # Small rows with much work each: left alone, they would be merged into few tasks.
+             .repartition(4 * accounts.sparkSession.sparkContext.defaultParallelism))
+    segments = (alike.select("accounts", "churned", F.explode(F.expr(_SEGMENTS)).alias("segment")).groupBy("segment")
+                .agg(F.sum("accounts").alias("accounts"), F.sum("churned").alias("churned"))
                 .filter(F.col("accounts") * 100 >= percent * total))
     everyone = labelled.agg(*counts).select(F.lit(0).cast("long").alias("segment"), "accounts", "churned")
     first = F.shiftright("segment", 32)
