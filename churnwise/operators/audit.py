@@ -3,7 +3,7 @@ NULL and duplicate keys, orphan predictions and over-wide texts.
 
 Duplicate and orphan checks aggregate per key first (map-side partial
 aggregation), so a key repeated across a third of the table is reduced before
-the shuffle and the anti join only carries one row per distinct key.
+the shuffle and the orphan join only carries one child row per distinct key.
 """
 
 from __future__ import annotations
@@ -40,7 +40,10 @@ def _too_long(df: DataFrame) -> DataFrame:
 
 def _orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     per_key = child.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    missing = per_key.join(parent.select(key), key, "left_anti")
+    # Keys are much smaller than the rows they stand for, so Spark would send those of millions of parents to
+    # every task; and an anti join would move below the aggregate, where repeated keys are not reduced yet.
+    known = parent.select(key, F.lit(True).alias("_known")).hint("merge")
+    missing = per_key.join(known, key, "left").where(F.col("_known").isNull())
     return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
 
 

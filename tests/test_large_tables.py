@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import accounts as AC
 from churnwise.operators import neighbors as NB
 from churnwise.operators.attribution import attribution_waterfall
+from churnwise.operators.audit import _orphans
 from churnwise.operators.hotspots import churn_hotspots
 from churnwise.sources import tables as T
 
@@ -35,3 +36,14 @@ def test_registration_sends_no_table_to_all_tasks(spark, sf_tiny):
 
 def test_neighbour_search_has_few_large_regions(spark):
     assert NB._regions(spark.range(1_000_000).select(F.col("id").alias("rid"))) <= 8
+
+
+def test_orphan_check_sends_no_keys_to_all_tasks(spark, tmp_path):
+    for name, keys in (("log", ["a", "b", "b", None, "c"]), ("accounts", ["a", "a", None])):
+        spark.createDataFrame([(k,) for k in keys], "customer_id string").write.parquet(str(tmp_path / name))
+    found = _orphans(spark.read.parquet(str(tmp_path / "log")), spark.read.parquet(str(tmp_path / "accounts")), "customer_id")
+    assert found.first()[0] == 3
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    # Repeated keys are counted before the join.
+    assert "HashAggregate(keys=[customer_id" in plan.split("SortMergeJoin")[1]
