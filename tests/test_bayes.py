@@ -5,6 +5,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from churnwise.operators import bayes
 from churnwise.operators.bayes import fit_gaussian_bayes
 from churnwise.operators.metrics import roc_auc
 from churnwise.plans import ml, resampling
@@ -28,3 +29,18 @@ def test_held_out_accounts_are_ranked_well(spark):
     train, test = resampling._minmax_splits(prep)
     scored = test.select(F.col("label").cast("int").alias("label"), fit_gaussian_bayes(train).score().alias("score"))
     assert roc_auc(scored).first()[0] >= 0.65
+
+
+def test_models_are_ranked_score_by_score_only_when_close(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    y = (rng.random(600) < 0.4).astype(int)
+    noise, good = rng.random(600), 1 / (1 + np.exp(-8 * (rng.normal(size=600) + y)))
+    rows = spark.createDataFrame([(int(t), [float(a), float(b), float(b)], 0) for t, a, b in zip(y, noise, good)],
+                                 "label int, features array<double>, fold int")
+    ranked = []
+    monkeypatch.setattr(bayes, "roc_auc", lambda pairs: ranked.append(pairs) or roc_auc(pairs))
+    assert bayes._highest_area(rows, lambda values, fold: np.stack(values)[:, :2], 2) == 1 and not ranked
+    assert bayes._highest_area(rows, lambda values, fold: np.stack(values), 3) == 1 and len(ranked) == 2
+    low, high = bayes._area_bounds(rows, lambda values, fold: np.stack(values), 3).T
+    exact = [(s[y == 1][:, None] > s[y == 0]).mean() for s in (noise, good, good)]
+    assert (low <= np.array(exact) + 1e-12).all() and (exact <= high + 1e-12).all() and (high - low < 0.02).all()
