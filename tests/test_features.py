@@ -56,3 +56,9 @@ def test_encoder_save_and_load(spark, sf_tiny):
     a = [r[0] for r in model.transform(acc).select("features").collect()]
     b = [r[0] for r in again.transform(acc).select("features").collect()]
     assert a == b and again.feature_names() == model.feature_names()
+
+
+def test_range_of_each_slot(spark):
+    from churnwise.operators.features import fit_minmax
+    rows = spark.createDataFrame([([3.0, None, -1.0],), ([1.0, None, 4.0],), (None,)], "features array<double>")
+    assert fit_minmax(rows, "features", 4) == [[1.0, None, -1.0, None], [3.0, None, 4.0, None]]
